@@ -1,0 +1,45 @@
+"""Recovery drills: stop a replication at a chosen point, as a crash would.
+
+Operators rehearse restarts with these before trusting a job in production.
+Each function performs the first steps of a normal run and returns without
+the rest, leaving storage exactly as a process killed at that point would.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from changefold.plans.replicate import load_rows, merged_rows, read_source
+from changefold.plans.spec import TableSpec
+from changefold.sources.replica import (
+    read_replica,
+    recover,
+    replica_exists,
+    run_id,
+    set_aside,
+    stage_replica,
+)
+
+
+def _new_rows(spark: SparkSession, spec: TableSpec, log: DataFrame | None) -> DataFrame:
+    log = read_source(spark, spec) if log is None else log
+    recover(spark, spec.target_path)
+    if replica_exists(spark, spec.target_path):
+        return merged_rows(read_replica(spark, spec.target_path), log, spec)
+    return load_rows(log, spec)
+
+
+def stop_after_staging(spark: SparkSession, spec: TableSpec, log: DataFrame | None = None) -> str:
+    """Stage the new replica, then stop: the live replica is untouched."""
+    return stage_replica(_new_rows(spark, spec, log), spec.target_path, spec.partition_by)
+
+
+def stop_while_replacing(spark: SparkSession, spec: TableSpec, log: DataFrame | None = None) -> str:
+    """Stage the new replica and set the live one aside, then stop before promoting.
+
+    The live path is left missing: the state a restart must repair.
+    """
+    run = run_id()
+    stage = stage_replica(_new_rows(spark, spec, log), spec.target_path, spec.partition_by, run)
+    set_aside(spark, spec.target_path, run)
+    return stage
