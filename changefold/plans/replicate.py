@@ -4,11 +4,12 @@ Each run builds one lazy plan per table and performs one staged write
 (:mod:`changefold.sources.replica`).  The plan is:
 
 * first load — scan, top-1 event per key, drop deleted keys, write;
-* merge — top-1 event per key over the log (the *change set*), then
-  ``replica LEFT ANTI JOIN changed keys UNION new rows``.  With adaptive
-  execution Spark broadcasts the change set when its measured size is small
-  (an incremental batch), so the large replica is scanned once and never
-  shuffled; otherwise both sides are hash-partitioned by key.
+* merge — ``replica LEFT ANTI JOIN changed keys UNION new rows``, where the
+  changed keys are a distinct over the log's event keys and the new rows are
+  the top-1 event per key that leaves a row.  With adaptive execution Spark
+  broadcasts the key set when its measured size is small (an incremental
+  batch), so the large replica is scanned once and never shuffled; otherwise
+  both sides are hash-partitioned by key.
 
 The replica keeps no versions; a merge applies the newest event of the log it
 reads, so an older event loses only while the newer one is still in that log.
@@ -51,20 +52,24 @@ class Outcome:
 def change_set(log: DataFrame, spec: TableSpec) -> tuple[DataFrame, DataFrame]:
     """The keys a log changes and the rows they now hold, per the spec's delete settings.
 
-    Returns ``(changed_keys, new_rows)``: ``changed_keys`` has a column ``key``;
-    ``new_rows`` are payload rows.
+    Returns ``(changed_keys, new_rows)``: ``changed_keys`` has a column ``key``
+    and is a plain distinct over event keys, so its scan reads only the key
+    fields of the images and its map side already removes repeats; this is
+    the side a merge may broadcast.  ``new_rows`` are payload rows of the
+    keys whose newest applicable event leaves a row.
     """
     key, version = spec.primary_key, spec.version
     if not spec.process_delete:
-        newest = newest_event_per_key(change_events(log, key, UPSERT_OPS, version))
-        return newest.select("key"), payload(newest)
+        events = change_events(log, key, UPSERT_OPS, version)
+        return events.select("key").distinct(), payload(newest_event_per_key(events))
+    events = change_events(log, key, EVENT_OPS, version)
+    keys = events.select("key").distinct()
     if spec.delete_policy == "ordered":
-        newest = newest_event_per_key(change_events(log, key, EVENT_OPS, version))
-        return newest.select("key"), payload(newest.where(F.col("op") != DELETE_OP))
+        newest = newest_event_per_key(events)
+        return keys, payload(newest.where(F.col("op") != DELETE_OP))
     if spec.delete_policy == "always":
         upserts = newest_event_per_key(change_events(log, key, UPSERT_OPS, version))
         deletes = change_events(log, key, (DELETE_OP,), version).select("key")
-        keys = upserts.select("key").unionByName(deletes)
         return keys, payload(upserts.join(deletes, "key", "left_anti"))
     raise ValueError(f"unknown delete_policy {spec.delete_policy!r}")
 
