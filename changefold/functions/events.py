@@ -14,6 +14,7 @@ from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, MapType, StructType
 
 # Operation codes of a change event: snapshot read, create, update, delete.
 UPSERT_OPS = ("r", "c", "u")
@@ -78,6 +79,27 @@ def newest_first(columns: Sequence[str]) -> list[Column]:
     return [F.col(c).desc_nulls_last() for c in columns]
 
 
+def _has_map(dtype: DataType) -> bool:
+    if isinstance(dtype, MapType):
+        return True
+    if isinstance(dtype, StructType):
+        return any(_has_map(f.dataType) for f in dtype.fields)
+    if isinstance(dtype, ArrayType):
+        return _has_map(dtype.elementType)
+    return False
+
+
+def fingerprint(column: str, dtype: DataType) -> Column:
+    """A 64-bit hash of a row image, used only to make tie-breaks repeatable.
+
+    Spark refuses to hash maps (equal maps may hash differently), so an image
+    holding a map is hashed through its JSON text instead.
+    """
+    if _has_map(dtype):
+        return F.xxhash64(F.to_json(F.col(column)))
+    return F.xxhash64(F.col(column))
+
+
 def landing_hour() -> Column:
     """Start of the UTC landing hour named by the folder columns, as a TIMESTAMP."""
     return F.make_timestamp(

@@ -15,6 +15,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from changefold.functions.events import (
     DEFAULT_VERSION,
@@ -24,6 +25,7 @@ from changefold.functions.events import (
     any_image_key,
     event_image,
     event_key,
+    fingerprint,
     has_field,
 )
 
@@ -65,7 +67,7 @@ def change_events(
     )
 
 
-def event_order() -> list[Column]:
+def event_order(image_type: DataType) -> list[Column]:
     """Newest first: greatest ts_ms, then greatest lsn (nulls lowest).
 
     Two further keys make the choice repeatable when distinct events share
@@ -83,13 +85,13 @@ def event_order() -> list[Column]:
         F.col("ts_ms").desc_nulls_last(),
         F.col("lsn").desc_nulls_last(),
         op_rank.desc(),
-        F.xxhash64(F.col("image")).desc(),
+        fingerprint("image", image_type).desc(),
     ]
 
 
 def newest_event_per_key(events: DataFrame) -> DataFrame:
     """Top-1 of :func:`change_events` output per key."""
-    return top_per_key(events, ["key"], event_order())
+    return top_per_key(events, ["key"], event_order(events.schema["image"].dataType))
 
 
 def payload(events: DataFrame) -> DataFrame:
@@ -122,7 +124,7 @@ def latest_per_key_by_column(
     events = log.where(F.col("op").isin(*UPSERT_OPS)).where(F.col("after").getField(key).isNotNull())
     order = [F.col("after").getField(sort_column).desc_nulls_last()]
     order += [F.col(t).desc_nulls_last() for t in ties if has_field(log, t)]
-    order.append(F.xxhash64(F.col("after")).desc())
+    order.append(fingerprint("after", log.schema["after"].dataType).desc())
     return top_per_key(events, [F.col("after").getField(key)], order).select("after.*")
 
 
