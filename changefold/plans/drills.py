@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from changefold.plans.replicate import load_rows, merged_rows, read_source
+from changefold.plans.replicate import change_set, load_rows, merged_rows, read_source, touched_partition_rows
 from changefold.plans.spec import TableSpec
 from changefold.sources.replica import (
     read_replica,
@@ -17,6 +17,8 @@ from changefold.sources.replica import (
     replica_exists,
     run_id,
     set_aside,
+    set_aside_partition,
+    stage_partitions,
     stage_replica,
 )
 
@@ -43,3 +45,19 @@ def stop_while_replacing(spark: SparkSession, spec: TableSpec, log: DataFrame |
     stage = stage_replica(_new_rows(spark, spec, log), spec.target_path, spec.partition_by, run)
     set_aside(spark, spec.target_path, run)
     return stage
+
+
+def stop_during_partition_swap(spark: SparkSession, spec: TableSpec, log: DataFrame | None = None) -> str:
+    """Merge into a laid-out replica but stop after moving the first old partition aside.
+
+    The replica then lacks that partition until :func:`recover` completes the
+    journal; returns the journal's path.
+    """
+    log = read_source(spark, spec) if log is None else log
+    keys, rows = change_set(log, spec)
+    values, part_rows = touched_partition_rows(spark, spec, keys, rows)
+    journal, journal_path = stage_partitions(part_rows, spec.target_path, spec.partition_by, values, run_id())
+    first = (journal["replace"] + journal["remove"])[:1]
+    for folder in first:
+        set_aside_partition(spark, spec.target_path, journal["aside"], folder)
+    return journal_path

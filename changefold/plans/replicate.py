@@ -4,7 +4,10 @@ Each run builds one lazy plan per table and performs one staged write
 (:mod:`changefold.sources.replica`).  The plan is:
 
 * first load — scan, top-1 event per key, drop deleted keys, write;
-* merge — ``replica LEFT ANTI JOIN changed keys UNION new rows``, where the
+* merge into a laid-out replica — only the layout partitions the change set
+  touches (values of its new rows, and values holding a changed key) are
+  read, merged and swapped in; the other partition folders are untouched;
+* merge otherwise — ``replica LEFT ANTI JOIN changed keys UNION new rows``, where the
   changed keys are a distinct over the log's event keys and the new rows are
   the top-1 event per key that leaves a row.  With adaptive execution Spark
   broadcasts the key set when its measured size is small (an incremental
@@ -34,7 +37,9 @@ from changefold.sources.replica import (
     path_exists,
     read_replica,
     recover,
+    replace_partitions,
     replica_exists,
+    replica_schema,
     write_replica,
 )
 
@@ -101,6 +106,54 @@ def merged_rows(target: DataFrame, log: DataFrame, spec: TableSpec) -> DataFrame
     return apply_changes(target, keys, rows, key)
 
 
+def touched_values(target: DataFrame, keys: DataFrame, rows: DataFrame, key: str, column: str) -> list:
+    """Layout values a merge must rewrite: those of the new rows, and those holding a changed key.
+
+    Only these values (never rows) reach the driver; the replica side reads
+    just the key and layout columns.
+    """
+    held = target.select(key, column).join(keys.withColumnRenamed("key", key), key, "left_semi").select(column)
+    values = held.unionByName(rows.select(column)).distinct().collect()
+    return [r[0] for r in values]
+
+
+def touched_partition_rows(spark: SparkSession, spec: TableSpec, keys: DataFrame, rows: DataFrame):
+    """The touched layout values and the complete new rows of those partitions."""
+    key, column = spec.primary_key, spec.partition_by
+    target = read_replica(spark, spec.target_path)
+    values = touched_values(target, keys, rows, key, column)
+    present = [v for v in values if v is not None]
+    cond = F.col(column).isin(*present) if present else F.lit(False)
+    if len(present) < len(values):
+        cond = cond | F.col(column).isNull()
+    return values, apply_changes(target.where(cond), keys, rows, key)
+
+
+def merge_touched_partitions(spark: SparkSession, spec: TableSpec, log: DataFrame) -> None:
+    """Merge ``log`` into a laid-out replica, reading and rewriting only the touched partitions.
+
+    The change set is persisted because it feeds both the touched-value
+    query and the rewrite.  The replica is read with a filter on its layout
+    column, so partition pruning skips every untouched folder.
+    """
+    keys, rows = change_set(log, spec)
+    keys, rows = keys.persist(), rows.persist()
+    try:
+        values, part_rows = touched_partition_rows(spark, spec, keys, rows)
+        if values:
+            replace_partitions(part_rows, spec.target_path, spec.partition_by, values)
+    finally:
+        keys.unpersist()
+        rows.unpersist()
+
+
+def _partition_merge(spark: SparkSession, spec: TableSpec) -> bool:
+    if not spec.partition_by or spec.match_partition:
+        return False
+    _, layout = replica_schema(spark, spec.target_path)
+    return layout == [spec.partition_by]
+
+
 def read_source(spark: SparkSession, spec: TableSpec) -> DataFrame:
     return read_changelog(spark, spec.source_path, spec.source_format)
 
@@ -118,13 +171,15 @@ def replicate_table(spark: SparkSession, spec: TableSpec, log: DataFrame | None
             return Outcome(spec.table_name, "skipped", None, spec.target_path)
         log = read_source(spark, spec)
     recover(spark, spec.target_path)
-    if replica_exists(spark, spec.target_path):
-        target = read_replica(spark, spec.target_path)
-        rows, mode = merged_rows(target, log, spec), "merge"
+    if not replica_exists(spark, spec.target_path):
+        write_replica(load_rows(log, spec), spec.target_path, spec.partition_by)
+        return Outcome(spec.table_name, "written", "load", spec.target_path)
+    if _partition_merge(spark, spec):
+        merge_touched_partitions(spark, spec, log)
     else:
-        rows, mode = load_rows(log, spec), "load"
-    write_replica(rows, spec.target_path, spec.partition_by)
-    return Outcome(spec.table_name, "written", mode, spec.target_path)
+        target = read_replica(spark, spec.target_path)
+        write_replica(merged_rows(target, log, spec), spec.target_path, spec.partition_by)
+    return Outcome(spec.table_name, "written", "merge", spec.target_path)
 
 
 def full_load(spark: SparkSession, spec: TableSpec, log: DataFrame | None = None) -> Outcome:
@@ -139,8 +194,11 @@ def incremental_apply(spark: SparkSession, spec: TableSpec, batch: DataFrame) ->
     recover(spark, spec.target_path)
     if not replica_exists(spark, spec.target_path):
         raise FileNotFoundError(f"no replica at {spec.target_path} to merge into")
-    target = read_replica(spark, spec.target_path)
-    write_replica(merged_rows(target, batch, spec), spec.target_path, spec.partition_by)
+    if _partition_merge(spark, spec):
+        merge_touched_partitions(spark, spec, batch)
+    else:
+        target = read_replica(spark, spec.target_path)
+        write_replica(merged_rows(target, batch, spec), spec.target_path, spec.partition_by)
     return Outcome(spec.table_name, "written", "merge", spec.target_path)
 
 

@@ -32,7 +32,7 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 SCHEMA_FILE = "_replica_schema.json"
 
@@ -204,15 +204,128 @@ def write_replica(rows: DataFrame, path: str, partition_by: str | None = None) -
 
 
 def recover(spark: SparkSession, path: str) -> bool:
-    """Restore the newest set-aside replica when the live one is missing.
+    """Repair what a stopped run left: restore a set-aside replica, finish partition swaps.
 
-    Returns True when something was restored.  Staging folders of stopped
-    runs are left untouched: they were never published.
+    When the live folder is missing but set-aside copies exist, the newest is
+    renamed back.  Pending partition-swap journals inside the replica are
+    then completed.  Returns True when anything was repaired.  Staging
+    folders of stopped whole-replica writes are left untouched: they were
+    never published.
     """
-    if path_exists(spark, path):
-        return False
-    aside = _siblings(spark, path, "previous")
-    if not aside:
-        return False
-    promote(spark, aside[-1], path)
-    return True
+    restored = False
+    if not path_exists(spark, path):
+        aside = [a for a in _siblings(spark, path, "previous") if path_exists(spark, f"{a}/{SCHEMA_FILE}")]
+        if not aside:
+            return False
+        promote(spark, aside[-1], path)
+        restored = True
+    return finish_pending_swaps(spark, path) > 0 or restored
+
+
+# --------------------------------------------------- partition-level replace
+
+SWAP_PREFIX = "_partition_swap-"
+
+
+def _folders(spark: SparkSession, path: str, prefix: str) -> list[str]:
+    fs, p = _fs(spark, path)
+    if not fs.exists(p):
+        return []
+    return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory() and s.getPath().getName().startswith(prefix))
+
+
+def _roll_forward(spark: SparkSession, path: str, journal: dict) -> None:
+    """Apply a partition swap; every step checks before it moves, so it can be repeated."""
+    fs, _ = _fs(spark, journal["aside"])
+    aside = journal["aside"]
+    fs.mkdirs(spark._jvm.org.apache.hadoop.fs.Path(aside))
+    for folder in journal["replace"]:
+        src, live = f"{journal['staging']}/{folder}", f"{path}/{folder}"
+        if path_exists(spark, src):
+            if path_exists(spark, live):
+                _rename(spark, live, f"{aside}/{folder}")
+            _rename(spark, src, live)
+    for folder in journal["remove"]:
+        live = f"{path}/{folder}"
+        if path_exists(spark, live):
+            _rename(spark, live, f"{aside}/{folder}")
+
+
+def set_aside_partition(spark: SparkSession, path: str, aside: str, folder: str) -> None:
+    """Move one live partition folder into a swap's set-aside folder."""
+    fs, _ = _fs(spark, aside)
+    fs.mkdirs(spark._jvm.org.apache.hadoop.fs.Path(aside))
+    if path_exists(spark, f"{path}/{folder}"):
+        _rename(spark, f"{path}/{folder}", f"{aside}/{folder}")
+
+
+def _finish_swap(spark: SparkSession, journal_path: str) -> None:
+    _rename(spark, journal_path, journal_path[: -len(".json")] + ".done")
+
+
+def stage_partitions(
+    rows: DataFrame, path: str, partition_by: str, touched_values: list, run: str
+) -> tuple[dict, str]:
+    """Stage new partitions and record the swap in a journal inside the replica.
+
+    Returns the journal and its path.  Nothing live has changed yet.
+    """
+    spark = rows.sparkSession
+    stage = _sibling(path, "staging", run)
+    field = rows.schema[partition_by]
+    guarded = _guard_layout(rows, partition_by)
+    guarded.hint("rebalance", partition_by).write.mode("errorifexists").partitionBy(partition_by).parquet(stage)
+    # Folder names of every touched value, as Spark names them, from a tiny write of the values alone.
+    names = f"{stage}/_touched"
+    value_schema = StructType([StructField(field.name, field.dataType, True), StructField("n", LongType(), True)])
+    values = spark.createDataFrame([(v, 1) for v in touched_values], value_schema)
+    values.write.partitionBy(partition_by).parquet(names)
+    prefix = f"{partition_by}="
+    staged = _folders(spark, stage, prefix)
+    touched = _folders(spark, names, prefix)
+    journal = {
+        "staging": stage,
+        "aside": _sibling(path, "previous", run),
+        "replace": staged,
+        "remove": [f for f in touched if f not in staged],
+    }
+    journal_path = f"{path.rstrip('/')}/{SWAP_PREFIX}{run}.json"
+    _write_text(spark, journal_path, json.dumps(journal))
+    return journal, journal_path
+
+
+def replace_partitions(rows: DataFrame, path: str, partition_by: str, touched_values: list) -> str:
+    """Replace only the layout partitions named by ``touched_values`` with ``rows``.
+
+    ``rows`` must hold the complete new content of those partitions (a value
+    with no rows is emptied).  Other partition folders are not read, written
+    or moved.  The new partitions are staged first; a small journal file
+    inside the replica then lists the folders to swap, and the swap moves
+    each old folder aside and the staged one in.  :func:`recover` completes
+    a journal left by a stopped run, so a restart never loses a partition.
+    """
+    spark = rows.sparkSession
+    run = run_id()
+    journal, journal_path = stage_partitions(rows, path, partition_by, touched_values, run)
+    _roll_forward(spark, path, journal)
+    _finish_swap(spark, journal_path)
+    fs, p = _fs(spark, journal["staging"])
+    fs.delete(p, True)
+    return run
+
+
+def _pending_swaps(spark: SparkSession, path: str) -> list[str]:
+    fs, p = _fs(spark, path)
+    if not fs.exists(p):
+        return []
+    names = [s.getPath().getName() for s in fs.listStatus(p)]
+    return sorted(f"{path.rstrip('/')}/{n}" for n in names if n.startswith(SWAP_PREFIX) and n.endswith(".json"))
+
+
+def finish_pending_swaps(spark: SparkSession, path: str) -> int:
+    """Complete partition swaps a stopped run left half done; returns how many."""
+    pending = _pending_swaps(spark, path)
+    for journal_path in pending:
+        _roll_forward(spark, path, json.loads(_read_text(spark, journal_path)))
+        _finish_swap(spark, journal_path)
+    return len(pending)

@@ -193,3 +193,47 @@ def test_overwrite_replaces_schema(spark, scratch):
     write_replica(spark.createDataFrame([(2, "B", "b")], PAYLOAD).select("id", F.col("v").alias("w")), path)
     got = read_replica(spark, path)
     assert got.columns == ["id", "w"] and [tuple(r) for r in got.collect()] == [(2, "b")]
+
+
+def _files(folder):
+    import os
+
+    out = {}
+    for root, _, files in os.walk(folder):
+        for f in files:
+            full = os.path.join(root, f)
+            out[os.path.relpath(full, folder)] = os.stat(full).st_mtime_ns
+    return out
+
+
+def test_merge_rewrites_only_touched_partitions(spark, scratch):
+    spec = TableSpec("t", "id", f"{scratch}/src", f"{scratch}/replica", partition_by="part", process_delete=True)
+    first = [ev("c", 1, "A", "a", key=1), ev("c", 1, "B", "b", key=2), ev("c", 1, "C", "c", key=3)]
+    replicate_table(spark, spec, spark.createDataFrame(first, envelope(PAYLOAD)))
+    untouched = {k: v for k, v in _files(spec.target_path).items() if k.startswith("part=C/")}
+    assert untouched
+    moves = [ev("u", 2, "B", "a2", key=1), ev("c", 2, "D", "d", key=4)]
+    replicate_table(spark, spec, spark.createDataFrame(moves, envelope(PAYLOAD)))
+    after = _files(spec.target_path)
+    assert {k: v for k, v in after.items() if k.startswith("part=C/")} == untouched
+    assert not any(k.startswith("part=A/") for k in after)
+    got = sorted(tuple(r) for r in read_replica(spark, spec.target_path).collect())
+    assert got == [(1, "B", "a2"), (2, "B", "b"), (3, "C", "c"), (4, "D", "d")]
+
+
+def test_restart_completes_an_interrupted_partition_swap(spark, scratch):
+    from changefold.plans import drills
+
+    spec = TableSpec("t", "id", f"{scratch}/src", f"{scratch}/replica", partition_by="part", process_delete=True)
+    first = [ev("c", 1, "A", "a", key=1), ev("c", 1, "B", "b", key=2), ev("c", 1, None, "n", key=3)]
+    replicate_table(spark, spec, spark.createDataFrame(first, envelope(PAYLOAD)))
+    changes = spark.createDataFrame(
+        [ev("u", 2, "B", "a2", key=1), ev("d", 2, None, key=3), ev("c", 2, "A", "x", key=5)], envelope(PAYLOAD)
+    )
+    drills.stop_during_partition_swap(spark, spec, changes)
+    assert recover(spark, spec.target_path)
+    got = sorted(tuple(r) for r in read_replica(spark, spec.target_path).collect())
+    assert got == [(1, "B", "a2"), (2, "B", "b"), (5, "A", "x")]
+    replicate_table(spark, spec, changes)
+    again = sorted(tuple(r) for r in read_replica(spark, spec.target_path).collect())
+    assert again == got
