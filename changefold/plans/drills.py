@@ -55,7 +55,9 @@ def stop_during_partition_swap(spark: SparkSession, spec: TableSpec, log: DataFr
     """
     log = read_source(spark, spec) if log is None else log
     keys, rows = change_set(log, spec)
-    values, part_rows = touched_partition_rows(spark, spec, keys, rows)
+    values, part_rows = touched_partition_rows(
+        spark, spec.target_path, spec.primary_key, spec.partition_by, keys, rows
+    )
     journal, journal_path = stage_partitions(part_rows, spec.target_path, spec.partition_by, values, run_id())
     first = (journal["replace"] + journal["remove"])[:1]
     for folder in first:

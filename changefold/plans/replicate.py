@@ -117,10 +117,11 @@ def touched_values(target: DataFrame, keys: DataFrame, rows: DataFrame, key: str
     return [r[0] for r in values]
 
 
-def touched_partition_rows(spark: SparkSession, spec: TableSpec, keys: DataFrame, rows: DataFrame):
+def touched_partition_rows(
+    spark: SparkSession, target_path: str, key: str, column: str, keys: DataFrame, rows: DataFrame
+):
     """The touched layout values and the complete new rows of those partitions."""
-    key, column = spec.primary_key, spec.partition_by
-    target = read_replica(spark, spec.target_path)
+    target = read_replica(spark, target_path)
     values = touched_values(target, keys, rows, key, column)
     present = [v for v in values if v is not None]
     cond = F.col(column).isin(*present) if present else F.lit(False)
@@ -129,29 +130,48 @@ def touched_partition_rows(spark: SparkSession, spec: TableSpec, keys: DataFrame
     return values, apply_changes(target.where(cond), keys, rows, key)
 
 
-def merge_touched_partitions(spark: SparkSession, spec: TableSpec, log: DataFrame) -> None:
-    """Merge ``log`` into a laid-out replica, reading and rewriting only the touched partitions.
-
-    The change set is persisted because it feeds both the touched-value
-    query and the rewrite.  The replica is read with a filter on its layout
-    column, so partition pruning skips every untouched folder.
+def apply_change_set(
+    spark: SparkSession,
+    target_path: str,
+    key: str,
+    keys: DataFrame,
+    rows: DataFrame,
+    partition_by: str | None = None,
+) -> str:
+    """Fold a change set (changed ``keys`` and the ``rows`` they now hold) into a replica.
+
+    Creates the replica when there is none.  A replica laid out by
+    ``partition_by`` has only its touched partitions read, merged and swapped
+    in (the change set is persisted, as it feeds the touched-value query and
+    the rewrite); any other replica is rewritten whole by a staged write.
+    Returns ``load``, ``partitions`` or ``rewrite``.
     """
+    recover(spark, target_path)
+    if not replica_exists(spark, target_path):
+        write_replica(rows, target_path, partition_by)
+        return "load"
+    _, layout = replica_schema(spark, target_path)
+    if partition_by and layout == [partition_by]:
+        keys, rows = keys.persist(), rows.persist()
+        try:
+            values, part_rows = touched_partition_rows(spark, target_path, key, partition_by, keys, rows)
+            if values:
+                replace_partitions(part_rows, target_path, partition_by, values)
+        finally:
+            keys.unpersist()
+            rows.unpersist()
+        return "partitions"
+    write_replica(apply_changes(read_replica(spark, target_path), keys, rows, key), target_path, partition_by)
+    return "rewrite"
+
+
+def _merge(spark: SparkSession, spec: TableSpec, log: DataFrame) -> None:
+    if spec.match_partition and spec.partition_by:
+        target = read_replica(spark, spec.target_path)
+        write_replica(merged_rows(target, log, spec), spec.target_path, spec.partition_by)
+        return
     keys, rows = change_set(log, spec)
-    keys, rows = keys.persist(), rows.persist()
-    try:
-        values, part_rows = touched_partition_rows(spark, spec, keys, rows)
-        if values:
-            replace_partitions(part_rows, spec.target_path, spec.partition_by, values)
-    finally:
-        keys.unpersist()
-        rows.unpersist()
-
-
-def _partition_merge(spark: SparkSession, spec: TableSpec) -> bool:
-    if not spec.partition_by or spec.match_partition:
-        return False
-    _, layout = replica_schema(spark, spec.target_path)
-    return layout == [spec.partition_by]
+    apply_change_set(spark, spec.target_path, spec.primary_key, keys, rows, spec.partition_by)
 
 
 def read_source(spark: SparkSession, spec: TableSpec) -> DataFrame:
@@ -174,11 +194,7 @@ def replicate_table(spark: SparkSession, spec: TableSpec, log: DataFrame | None
     if not replica_exists(spark, spec.target_path):
         write_replica(load_rows(log, spec), spec.target_path, spec.partition_by)
         return Outcome(spec.table_name, "written", "load", spec.target_path)
-    if _partition_merge(spark, spec):
-        merge_touched_partitions(spark, spec, log)
-    else:
-        target = read_replica(spark, spec.target_path)
-        write_replica(merged_rows(target, log, spec), spec.target_path, spec.partition_by)
+    _merge(spark, spec, log)
     return Outcome(spec.table_name, "written", "merge", spec.target_path)
 
 
@@ -194,11 +210,7 @@ def incremental_apply(spark: SparkSession, spec: TableSpec, batch: DataFrame) ->
     recover(spark, spec.target_path)
     if not replica_exists(spark, spec.target_path):
         raise FileNotFoundError(f"no replica at {spec.target_path} to merge into")
-    if _partition_merge(spark, spec):
-        merge_touched_partitions(spark, spec, batch)
-    else:
-        target = read_replica(spark, spec.target_path)
-        write_replica(merged_rows(target, batch, spec), spec.target_path, spec.partition_by)
+    _merge(spark, spec, batch)
     return Outcome(spec.table_name, "written", "merge", spec.target_path)
 
 
