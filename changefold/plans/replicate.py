@@ -38,6 +38,7 @@ from changefold.sources.replica import (
     read_replica,
     recover,
     replace_partitions,
+    replica_bytes,
     replica_exists,
     replica_schema,
     write_replica,
@@ -130,6 +131,11 @@ def touched_partition_rows(
     return values, apply_changes(target.where(cond), keys, rows, key)
 
 
+# Below this stored size a laid-out replica is rewritten whole: one Spark job
+# costs less than the touched-partition query, partition staging and swaps.
+WHOLE_REWRITE_BELOW_BYTES = 256 * 1024 * 1024
+
+
 def apply_change_set(
     spark: SparkSession,
     target_path: str,
@@ -137,21 +143,24 @@ def apply_change_set(
     keys: DataFrame,
     rows: DataFrame,
     partition_by: str | None = None,
+    whole_rewrite_below_bytes: int = WHOLE_REWRITE_BELOW_BYTES,
 ) -> str:
     """Fold a change set (changed ``keys`` and the ``rows`` they now hold) into a replica.
 
     Creates the replica when there is none.  A replica laid out by
-    ``partition_by`` has only its touched partitions read, merged and swapped
-    in (the change set is persisted, as it feeds the touched-value query and
-    the rewrite); any other replica is rewritten whole by a staged write.
-    Returns ``load``, ``partitions`` or ``rewrite``.
+    ``partition_by`` and stored in at least ``whole_rewrite_below_bytes`` has
+    only its touched partitions read, merged and swapped in (the change set
+    is persisted, as it feeds the touched-value query and the rewrite); any
+    other replica is rewritten whole by a staged write.  Returns ``load``,
+    ``partitions`` or ``rewrite``.
     """
     recover(spark, target_path)
     if not replica_exists(spark, target_path):
         write_replica(rows, target_path, partition_by)
         return "load"
     _, layout = replica_schema(spark, target_path)
-    if partition_by and layout == [partition_by]:
+    large = replica_bytes(spark, target_path) >= whole_rewrite_below_bytes
+    if partition_by and layout == [partition_by] and large:
         keys, rows = keys.persist(), rows.persist()
         try:
             values, part_rows = touched_partition_rows(spark, target_path, key, partition_by, keys, rows)
@@ -171,7 +180,9 @@ def _merge(spark: SparkSession, spec: TableSpec, log: DataFrame) -> None:
         write_replica(merged_rows(target, log, spec), spec.target_path, spec.partition_by)
         return
     keys, rows = change_set(log, spec)
-    apply_change_set(spark, spec.target_path, spec.primary_key, keys, rows, spec.partition_by)
+    apply_change_set(
+        spark, spec.target_path, spec.primary_key, keys, rows, spec.partition_by, spec.whole_rewrite_below_bytes
+    )
 
 
 def read_source(spark: SparkSession, spec: TableSpec) -> DataFrame:

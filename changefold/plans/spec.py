@@ -29,7 +29,9 @@ class TableSpec:
     comes back) or ``"always"`` (any delete removes its key for good).
     ``match_partition`` makes a merge match on key *and* layout value, which
     duplicates a key whose value changed; it exists to reproduce replicas
-    built that way and is off by default.
+    built that way and is off by default.  A laid-out replica stored in at
+    least ``whole_rewrite_below_bytes`` is merged partition by partition;
+    a smaller one is rewritten whole, which is cheaper.
     """
 
     table_name: str
@@ -44,6 +46,7 @@ class TableSpec:
     version: tuple[str, ...] = field(default=DEFAULT_VERSION)
     database_name: str | None = None
     run_order: int = 0
+    whole_rewrite_below_bytes: int = 256 * 1024 * 1024
 
 
 def source_location(root: str, source_table: str, source_format: str) -> str:

@@ -52,7 +52,8 @@ def ev(op, ts, part=None, v=None, key=1, lsn=None):
 
 def run_twice(spark, scratch, first, added, **settings):
     spec = TableSpec("t", "id", f"{scratch}/src", f"{scratch}/replica", partition_by="part",
-                     process_delete=settings.pop("process_delete", True), **settings)
+                     process_delete=settings.pop("process_delete", True),
+                     whole_rewrite_below_bytes=settings.pop("whole_rewrite_below_bytes", 0), **settings)
     schema = envelope(PAYLOAD)
     log1 = spark.createDataFrame(first, schema)
     replicate_table(spark, spec, log1)
@@ -207,7 +208,8 @@ def _files(folder):
 
 
 def test_merge_rewrites_only_touched_partitions(spark, scratch):
-    spec = TableSpec("t", "id", f"{scratch}/src", f"{scratch}/replica", partition_by="part", process_delete=True)
+    spec = TableSpec("t", "id", f"{scratch}/src", f"{scratch}/replica", partition_by="part", process_delete=True,
+                     whole_rewrite_below_bytes=0)
     first = [ev("c", 1, "A", "a", key=1), ev("c", 1, "B", "b", key=2), ev("c", 1, "C", "c", key=3)]
     replicate_table(spark, spec, spark.createDataFrame(first, envelope(PAYLOAD)))
     untouched = {k: v for k, v in _files(spec.target_path).items() if k.startswith("part=C/")}
@@ -224,7 +226,8 @@ def test_merge_rewrites_only_touched_partitions(spark, scratch):
 def test_restart_completes_an_interrupted_partition_swap(spark, scratch):
     from changefold.plans import drills
 
-    spec = TableSpec("t", "id", f"{scratch}/src", f"{scratch}/replica", partition_by="part", process_delete=True)
+    spec = TableSpec("t", "id", f"{scratch}/src", f"{scratch}/replica", partition_by="part", process_delete=True,
+                     whole_rewrite_below_bytes=0)
     first = [ev("c", 1, "A", "a", key=1), ev("c", 1, "B", "b", key=2), ev("c", 1, None, "n", key=3)]
     replicate_table(spark, spec, spark.createDataFrame(first, envelope(PAYLOAD)))
     changes = spark.createDataFrame(
