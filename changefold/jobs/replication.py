@@ -11,12 +11,12 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changefold.functions.events import LANDING_COLUMNS
 from changefold.jobs.common import first_batch, second_batch, table, table_path
 from changefold.plans import drills
 from changefold.plans.replicate import (
     full_load,
     incremental_apply,
+    replay_by_landing,
     replicate_table,
     replicate_tables,
 )
@@ -159,16 +159,11 @@ def memberships_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the person-company links log one landing hour at a time, in hour order.
 
     Each hour is applied as its own batch (newest event of the hour decides,
-    deletes on).  The hours are read from the log's folder columns; only
-    that list of hours reaches the driver.
+    deletes on), as an hourly scheduled run would apply it.
     """
     root = fresh_folder(spark, "hourly_replay")
     spec = _spec(data_dir, "persons_companies_changes", root, process_delete=True)
-    log = table(spark, data_dir, "persons_companies_changes")
-    hours = log.select(*LANDING_COLUMNS).distinct().orderBy(*LANDING_COLUMNS).collect()
-    for y, m, d, h in hours:
-        batch = log.where((F.col("year") == y) & (F.col("month") == m) & (F.col("day") == d) & (F.col("hour") == h))
-        replicate_table(spark, spec, batch)
+    replay_by_landing(spark, spec, table(spark, data_dir, "persons_companies_changes"), f"{root}/per_hour")
     return read_replica(spark, spec.target_path)
 
 

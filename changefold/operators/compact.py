@@ -43,13 +43,15 @@ def change_events(
     key: str = "id",
     ops: Sequence[str] = EVENT_OPS,
     version: Sequence[str] = DEFAULT_VERSION,
+    carry: Sequence[Column] = (),
 ) -> DataFrame:
     """Normalise a change log to one row per applicable event.
 
     Columns: ``key`` (the event key), ``op``, ``ts_ms``, ``lsn`` (log position,
     null when the log has no ``source``), ``image`` (after for r/c/u, before for
-    d, kept nested so payload names cannot collide with the envelope).
-    Rows with another or null op, or a null key, are dropped.
+    d, kept nested so payload names cannot collide with the envelope), then
+    any ``carry`` columns.  Rows with another or null op, or a null key, are
+    dropped.
     """
     ts = version[0]
     lsn = F.col(version[1]) if len(version) > 1 and has_field(log, version[1]) else F.lit(None).cast("bigint")
@@ -62,6 +64,7 @@ def change_events(
             F.col(ts).alias("ts_ms"),
             lsn.alias("lsn"),
             event_image().alias("image"),
+            *carry,
         )
         .where(F.col("key").isNotNull())
     )
@@ -89,9 +92,9 @@ def event_order(image_type: DataType) -> list[Column]:
     ]
 
 
-def newest_event_per_key(events: DataFrame) -> DataFrame:
-    """Top-1 of :func:`change_events` output per key."""
-    return top_per_key(events, ["key"], event_order(events.schema["image"].dataType))
+def newest_event_per_key(events: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """Top-1 of :func:`change_events` output per key (per key and ``within`` columns)."""
+    return top_per_key(events, [*within, "key"], event_order(events.schema["image"].dataType))
 
 
 def payload(events: DataFrame) -> DataFrame:

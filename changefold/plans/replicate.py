@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from changefold.functions.events import DELETE_OP, EVENT_OPS, UPSERT_OPS
+from changefold.functions.events import DELETE_OP, EVENT_OPS, UPSERT_OPS, landing_hour
 from changefold.operators.compact import change_events, current_state, newest_event_per_key, payload
 from changefold.operators.merge import apply_changes, merge_upsert
 from changefold.plans.spec import TableSpec, check_specs, validate_specs
@@ -225,6 +225,36 @@ def incremental_apply(spark: SparkSession, spec: TableSpec, batch: DataFrame) ->
     return Outcome(spec.table_name, "written", "merge", spec.target_path)
 
 
+def replay_by_landing(spark: SparkSession, spec: TableSpec, log: DataFrame, work_folder: str) -> int:
+    """Apply a log to the replica one landing hour at a time, in hour order.
+
+    Each hour is a batch that sees only its own rows: the newest event of the
+    hour decides for each key it touches, whatever earlier hours applied.
+    The per-hour change sets of all hours are computed in one distributed
+    pass (a window per key and hour) and written to ``work_folder`` laid out
+    by hour, so each hourly update reads only its own slice; the replica
+    update itself is one job per hour.  Returns the number of hours applied.
+    """
+    ops = EVENT_OPS if spec.process_delete else UPSERT_OPS
+    events = change_events(log, spec.primary_key, ops, spec.version, [landing_hour().alias("landing")])
+    if spec.process_delete and spec.delete_policy == "always":
+        raise ValueError("an hourly replay applies the newest event of each hour; use delete_policy='ordered'")
+    per_hour = newest_event_per_key(events, ["landing"])
+    per_hour.withColumn("landing_ms", F.unix_millis("landing")).drop("landing").write.partitionBy(
+        "landing_ms"
+    ).parquet(work_folder)
+    hours = [r[0] for r in spark.read.parquet(work_folder).select("landing_ms").distinct().orderBy("landing_ms").collect()]
+    sliced = spark.read.parquet(work_folder)
+    for hour in hours:
+        batch = sliced.where(F.col("landing_ms") == hour)
+        rows = payload(batch.where(F.col("op") != DELETE_OP))
+        apply_change_set(
+            spark, spec.target_path, spec.primary_key, batch.select("key"), rows, spec.partition_by,
+            spec.whole_rewrite_below_bytes,
+        )
+    return len(hours)
+
+
 _REPORT = StructType(
     [
         StructField("table_name", StringType()),
