@@ -1,0 +1 @@
+"""Column expressions over the change-event envelope."""

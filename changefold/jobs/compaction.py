@@ -60,7 +60,7 @@ QUALIFY row_number() OVER (PARTITION BY after.id
 """
 
 
-# Reference SQL (DuckDB, tables as views) for the jobs above.
+# Expected-result SQL (DuckDB, tables as views) for the jobs above.
 NEWEST_POST_PER_KEY_SQL = _newest_upserts_sql("posts_changes")
 
 NEWEST_PERSON_PER_KEY_SQL = _newest_upserts_sql("persons_changes")

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from changefold.jobs.common import table, table_path
+from changefold.jobs.common import table
 from changefold.operators.envelope import (
     after_image,
     before_image,
@@ -15,7 +16,6 @@ from changefold.operators.envelope import (
     flatten_events,
 )
 from changefold.sources.changelog import read_changelog
-from pyspark.sql.types import StructType
 
 
 def scan_posts(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> DataFrame:
@@ -65,7 +65,7 @@ def companies_upsert_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     return drop_event_time(after_image(filter_upserts(table(spark, data_dir, "companies_changes"))))
 
 
-# Reference SQL (DuckDB, tables as views) for the jobs above.
+# Expected-result SQL (DuckDB, tables as views) for the jobs above.
 SCAN_POSTS_SQL = """
 SELECT op, ts_ms, source.ts_ms AS source_ts_ms, source.lsn AS source_lsn,
        CASE WHEN after IS NOT NULL THEN after.id ELSE before.id END AS id,
@@ -112,17 +112,6 @@ FROM companies_changes WHERE op IN ('r', 'c', 'u')
 
 
 def json_copy_path(base: str) -> str:
+    """Where a JSON-lines copy of the users change log goes under ``base``."""
     return f"{base.rstrip('/')}/users_changes.json"
 
-
-__all__ = [
-    "scan_posts",
-    "scan_json_users",
-    "persons_without_landing",
-    "posts_upserts",
-    "posts_deletes",
-    "users_after_images",
-    "persons_before_images",
-    "companies_upsert_payloads",
-    "table_path",
-]

@@ -61,7 +61,7 @@ def _newest_upserts(tbl: str, where: str) -> str:
                              ORDER BY ts_ms DESC NULLS LAST, source.lsn DESC NULLS LAST) = 1)"""
 
 
-# Reference SQL (DuckDB, tables as views) for the jobs above.
+# Expected-result SQL (DuckDB, tables as views) for the jobs above.
 PERSONS_UPSERTED_SQL = f"""
 WITH t AS {_newest_upserts('persons_changes', _BATCH1)}, u AS {_newest_upserts('persons_changes', _BATCH2)}
 SELECT * FROM u

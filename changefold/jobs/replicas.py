@@ -52,7 +52,7 @@ def companies_first_rows(spark: SparkSession, data_dir: str, n: int = 20) -> Dat
     return preview(spark, path, "id", n)
 
 
-# Reference SQL (DuckDB, tables as views) for the jobs above.
+# Expected-result SQL (DuckDB, tables as views) for the jobs above.
 _COMPANIES_STATE = """
 SELECT after.* FROM companies_changes WHERE op IN ('r', 'c', 'u') AND after.id IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY after.id ORDER BY ts_ms DESC NULLS LAST, source.lsn DESC NULLS LAST) = 1

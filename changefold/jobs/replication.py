@@ -197,7 +197,7 @@ def persons_with_added_field(spark: SparkSession, first_landing: DataFrame, whol
     return read_replica(spark, spec.target_path)
 
 
-# Reference SQL (DuckDB, tables as views) for the jobs above.
+# Expected-result SQL (DuckDB, tables as views) for the jobs above.
 def _state_sql(tbl: str, deletes: bool, where: str = "true") -> str:
     ops = "('r', 'c', 'u', 'd')" if deletes else "('r', 'c', 'u')"
     return f"""

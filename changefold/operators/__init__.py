@@ -1,0 +1 @@
+"""DataFrame-to-DataFrame operators over change events and replicas."""

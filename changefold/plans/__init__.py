@@ -1,0 +1 @@
+"""Replication jobs, table specs and recovery drills."""

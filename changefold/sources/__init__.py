@@ -1,0 +1 @@
+"""Change-log readers and writers, replica storage and the shared work folder."""

@@ -1,0 +1 @@
+"""Message streams and streaming replication."""

@@ -1,4 +1,4 @@
-"""Envelope reshaping, compaction and merge jobs against reference SQL."""
+"""Envelope reshaping, compaction and merge jobs against expected-result SQL."""
 
 from __future__ import annotations
 
