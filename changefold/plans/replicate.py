@@ -34,10 +34,13 @@ from changefold.operators.merge import apply_changes, merge_upsert
 from changefold.plans.spec import TableSpec, check_specs, validate_specs
 from changefold.sources.changelog import read_changelog
 from changefold.sources.replica import (
+    BUCKET_COLUMN,
+    key_bucket,
     path_exists,
     read_replica,
     recover,
     replace_partitions,
+    replica_buckets,
     replica_bytes,
     replica_exists,
     replica_schema,
@@ -136,6 +139,20 @@ def touched_partition_rows(
 WHOLE_REWRITE_BELOW_BYTES = 256 * 1024 * 1024
 
 
+def touched_bucket_rows(
+    spark: SparkSession, target_path: str, key: str, buckets: int, keys: DataFrame, rows: DataFrame
+):
+    """The key buckets a change set touches and the complete new rows of those buckets.
+
+    The buckets come from the changed keys alone; the replica is read only in
+    those bucket folders (partition pruning on the bucket column).
+    """
+    touched = [r[0] for r in keys.select(key_bucket("key", buckets)).distinct().collect()]
+    target = read_replica(spark, target_path, keep_layout=True).where(F.col(BUCKET_COLUMN).isin(*touched))
+    merged = apply_changes(target.drop(BUCKET_COLUMN), keys, rows, key)
+    return touched, merged.withColumn(BUCKET_COLUMN, key_bucket(key, buckets))
+
+
 def apply_change_set(
     spark: SparkSession,
     target_path: str,
@@ -144,36 +161,50 @@ def apply_change_set(
     rows: DataFrame,
     partition_by: str | None = None,
     whole_rewrite_below_bytes: int = WHOLE_REWRITE_BELOW_BYTES,
+    key_buckets: int = 0,
 ) -> str:
     """Fold a change set (changed ``keys`` and the ``rows`` they now hold) into a replica.
 
-    Creates the replica when there is none.  A replica laid out by
-    ``partition_by`` and stored in at least ``whole_rewrite_below_bytes`` has
-    only its touched partitions read, merged and swapped in (the change set
-    is persisted, as it feeds the touched-value query and the rewrite); any
-    other replica is rewritten whole by a staged write.  Returns ``load``,
-    ``partitions`` or ``rewrite``.
+    Creates the replica when there is none (laid out by ``partition_by``, or
+    by ``key_buckets`` hash buckets of the key when that is set and there is
+    no layout column).  A laid-out replica stored in at least
+    ``whole_rewrite_below_bytes`` has only its touched partitions or buckets
+    read, merged and swapped in (the change set is persisted, as it feeds the
+    touched-value query and the rewrite); any other replica is rewritten
+    whole by a staged write that keeps its layout.  Returns ``load``,
+    ``partitions``, ``buckets`` or ``rewrite``.
     """
     recover(spark, target_path)
     if not replica_exists(spark, target_path):
-        write_replica(rows, target_path, partition_by)
+        write_replica(rows, target_path, partition_by, (key, key_buckets) if key_buckets else None)
         return "load"
     _, layout = replica_schema(spark, target_path)
+    stored_buckets = replica_buckets(spark, target_path)
     large = replica_bytes(spark, target_path) >= whole_rewrite_below_bytes
-    if partition_by and layout == [partition_by] and large:
+    if large and (stored_buckets or (partition_by and layout == [partition_by])):
         keys, rows = keys.persist(), rows.persist()
         try:
-            values, part_rows = touched_partition_rows(spark, target_path, key, partition_by, keys, rows)
+            if stored_buckets:
+                column = BUCKET_COLUMN
+                values, part_rows = touched_bucket_rows(spark, target_path, key, stored_buckets[1], keys, rows)
+            else:
+                column = partition_by
+                values, part_rows = touched_partition_rows(spark, target_path, key, partition_by, keys, rows)
             if values:
-                replace_partitions(part_rows, target_path, partition_by, values)
+                replace_partitions(part_rows, target_path, column, values)
         finally:
             keys.unpersist()
             rows.unpersist()
-        return "partitions"
-    write_replica(apply_changes(read_replica(spark, target_path), keys, rows, key), target_path, partition_by)
+        return "buckets" if stored_buckets else "partitions"
+    merged = apply_changes(read_replica(spark, target_path), keys, rows, key)
+    write_replica(merged, target_path, None if stored_buckets else partition_by, stored_buckets)
     return "rewrite"
 
 
+def _buckets(spec: TableSpec) -> tuple[str, int] | None:
+    return (spec.primary_key, spec.key_buckets) if spec.key_buckets and not spec.partition_by else None
+
+
 def _merge(spark: SparkSession, spec: TableSpec, log: DataFrame) -> None:
     if spec.match_partition and spec.partition_by:
         target = read_replica(spark, spec.target_path)
@@ -181,7 +212,8 @@ def _merge(spark: SparkSession, spec: TableSpec, log: DataFrame) -> None:
         return
     keys, rows = change_set(log, spec)
     apply_change_set(
-        spark, spec.target_path, spec.primary_key, keys, rows, spec.partition_by, spec.whole_rewrite_below_bytes
+        spark, spec.target_path, spec.primary_key, keys, rows, spec.partition_by,
+        spec.whole_rewrite_below_bytes, spec.key_buckets,
     )
 
 
@@ -203,7 +235,7 @@ def replicate_table(spark: SparkSession, spec: TableSpec, log: DataFrame | None
         log = read_source(spark, spec)
     recover(spark, spec.target_path)
     if not replica_exists(spark, spec.target_path):
-        write_replica(load_rows(log, spec), spec.target_path, spec.partition_by)
+        write_replica(load_rows(log, spec), spec.target_path, spec.partition_by, _buckets(spec))
         return Outcome(spec.table_name, "written", "load", spec.target_path)
     _merge(spark, spec, log)
     return Outcome(spec.table_name, "written", "merge", spec.target_path)
@@ -212,7 +244,7 @@ def replicate_table(spark: SparkSession, spec: TableSpec, log: DataFrame | None
 def full_load(spark: SparkSession, spec: TableSpec, log: DataFrame | None = None) -> Outcome:
     """Build a new replica from a whole log, deletes applied before it becomes visible."""
     log = read_source(spark, spec) if log is None else log
-    write_replica(load_rows(log, spec), spec.target_path, spec.partition_by)
+    write_replica(load_rows(log, spec), spec.target_path, spec.partition_by, _buckets(spec))
     return Outcome(spec.table_name, "written", "load", spec.target_path)
 
 
@@ -250,7 +282,7 @@ def replay_by_landing(spark: SparkSession, spec: TableSpec, log: DataFrame, work
         rows = payload(batch.where(F.col("op") != DELETE_OP))
         apply_change_set(
             spark, spec.target_path, spec.primary_key, batch.select("key"), rows, spec.partition_by,
-            spec.whole_rewrite_below_bytes,
+            spec.whole_rewrite_below_bytes, spec.key_buckets,
         )
     return len(hours)
 

@@ -31,7 +31,9 @@ class TableSpec:
     duplicates a key whose value changed; it exists to reproduce replicas
     built that way and is off by default.  A laid-out replica stored in at
     least ``whole_rewrite_below_bytes`` is merged partition by partition;
-    a smaller one is rewritten whole, which is cheaper.
+    a smaller one is rewritten whole, which is cheaper.  ``key_buckets``
+    lays a replica without a layout column out by that many hash buckets of
+    its key, so merges into a large replica rewrite only touched buckets.
     """
 
     table_name: str
@@ -47,6 +49,7 @@ class TableSpec:
     database_name: str | None = None
     run_order: int = 0
     whole_rewrite_below_bytes: int = 256 * 1024 * 1024
+    key_buckets: int = 0
 
 
 def source_location(root: str, source_table: str, source_format: str) -> str:

@@ -30,12 +30,20 @@ import json
 import uuid
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 SCHEMA_FILE = "_replica_schema.json"
 
+# Layout column of a replica laid out by a hash bucket of its key.
+BUCKET_COLUMN = "key_bucket"
+
+
+def key_bucket(key: str, buckets: int) -> Column:
+    """The bucket of a key: a non-negative 64-bit hash modulo ``buckets``."""
+    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
+
 
 # ---------------------------------------------------------------- file system
 
@@ -118,15 +126,27 @@ def replica_schema(spark: SparkSession, path: str) -> tuple[StructType, list[str
     return StructType.fromJson(meta["schema"]), list(meta.get("partition_by", []))
 
 
-def read_replica(spark: SparkSession, path: str) -> DataFrame:
+def replica_buckets(spark: SparkSession, path: str) -> tuple[str, int] | None:
+    """``(key, buckets)`` of a replica laid out by key bucket, else None."""
+    meta = json.loads(_read_text(spark, f"{path.rstrip('/')}/{SCHEMA_FILE}"))
+    b = meta.get("buckets")
+    return (b["key"], int(b["n"])) if b else None
+
+
+def read_replica(spark: SparkSession, path: str, keep_layout: bool = False) -> DataFrame:
     """Open a replica by path with its stored column order and types.
 
     Partition discovery is given the stored schema, so layout values are not
-    re-inferred (no text value turns into a number).
+    re-inferred (no text value turns into a number).  A key-bucket layout
+    column is dropped unless ``keep_layout`` (it is not part of the rows).
     """
-    schema, _ = replica_schema(spark, path)
-    df = spark.read.schema(schema).option("basePath", path).parquet(path)
-    return df.select(*schema.names)
+    schema, layout = replica_schema(spark, path)
+    read_schema = schema
+    if layout == [BUCKET_COLUMN]:
+        read_schema = StructType(schema.fields + [StructField(BUCKET_COLUMN, IntegerType(), True)])
+    df = spark.read.schema(read_schema).option("basePath", path).parquet(path)
+    names = read_schema.names if keep_layout else schema.names
+    return df.select(*names)
 
 
 def preview(spark: SparkSession, path: str, key: str, n: int = 20) -> DataFrame:
@@ -154,24 +174,37 @@ def _guard_layout(rows: DataFrame, partition_by: str | None) -> DataFrame:
     return rows.withColumn(partition_by, guarded)
 
 
-def stage_replica(rows: DataFrame, path: str, partition_by: str | None = None, run: str | None = None) -> str:
+def stage_replica(
+    rows: DataFrame,
+    path: str,
+    partition_by: str | None = None,
+    run: str | None = None,
+    buckets: tuple[str, int] | None = None,
+) -> str:
     """Write ``rows`` to a fresh staging sibling of ``path`` and return its location.
 
     A laid-out write is preceded by a ``rebalance`` on the layout column: each
     value's rows meet in few tasks (so files per folder stay few), and
     adaptive execution splits a value that holds most rows over several
     tasks instead of one.  An unlaid write keeps the incoming partitioning.
+    ``buckets=(key, n)`` lays an unpartitioned replica out by
+    :func:`key_bucket`, so later merges can rewrite only the buckets they touch.
     """
     spark = rows.sparkSession
     run = run or run_id()
     stage = _sibling(path, "staging", run)
+    meta = {"schema": json.loads(rows.schema.json()), "partition_by": [partition_by] if partition_by else []}
+    if buckets and not partition_by:
+        key, n = buckets
+        rows = rows.withColumn(BUCKET_COLUMN, key_bucket(key, n))
+        partition_by = BUCKET_COLUMN
+        meta.update(partition_by=[BUCKET_COLUMN], buckets={"key": key, "n": n})
     guarded = _guard_layout(rows, partition_by)
     writer_rows = guarded.hint("rebalance", partition_by) if partition_by else guarded
     writer = writer_rows.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(partition_by)
     writer.parquet(stage)
-    meta = {"schema": json.loads(rows.schema.json()), "partition_by": [partition_by] if partition_by else []}
     _write_text(spark, f"{stage}/{SCHEMA_FILE}", json.dumps(meta))
     return stage
 
@@ -194,7 +227,9 @@ def promote(spark: SparkSession, stage: str, path: str) -> None:
     _rename(spark, stage, path)
 
 
-def write_replica(rows: DataFrame, path: str, partition_by: str | None = None) -> str:
+def write_replica(
+    rows: DataFrame, path: str, partition_by: str | None = None, buckets: tuple[str, int] | None = None
+) -> str:
     """Replace the replica at ``path`` with ``rows`` via stage, set aside, promote.
 
     Returns the run id.  Readers see either the old or the new replica at
@@ -203,7 +238,7 @@ def write_replica(rows: DataFrame, path: str, partition_by: str | None = None) -
     """
     spark = rows.sparkSession
     run = run_id()
-    stage = stage_replica(rows, path, partition_by, run)
+    stage = stage_replica(rows, path, partition_by, run, buckets)
     set_aside(spark, path, run)
     promote(spark, stage, path)
     return run

@@ -240,3 +240,24 @@ def test_restart_completes_an_interrupted_partition_swap(spark, scratch):
     replicate_table(spark, spec, changes)
     again = sorted(tuple(r) for r in read_replica(spark, spec.target_path).collect())
     assert again == got
+
+
+def test_key_buckets_rewrite_only_touched_buckets(spark, scratch):
+    spec = TableSpec("t", "id", f"{scratch}/src", f"{scratch}/replica", process_delete=True,
+                     key_buckets=8, whole_rewrite_below_bytes=0)
+    first = [ev("c", 1, "A", f"v{k}", key=k) for k in range(1, 41)]
+    replicate_table(spark, spec, spark.createDataFrame(first, envelope(PAYLOAD)))
+    before = _files(spec.target_path)
+    folders = {k.split("/")[0] for k in before if k.startswith("key_bucket=")}
+    assert len(folders) > 2
+    changes = [ev("u", 2, "B", "new", key=7), ev("d", 2, key=8), ev("c", 2, "C", "n", key=99)]
+    replicate_table(spark, spec, spark.createDataFrame(changes, envelope(PAYLOAD)))
+    after = _files(spec.target_path)
+    touched = {k.split("/")[0] for k, v in after.items() if k.startswith("key_bucket=") and before.get(k) != v}
+    assert 0 < len(touched) <= 3
+    kept = {k: v for k, v in before.items() if k.split("/")[0] not in touched and k.startswith("key_bucket=")}
+    assert all(after.get(k) == v for k, v in kept.items())
+    got = read_replica(spark, spec.target_path)
+    assert got.columns == ["id", "part", "v"]
+    want = {(k, "A", f"v{k}") for k in range(1, 41) if k not in (7, 8)} | {(7, "B", "new"), (99, "C", "n")}
+    assert {tuple(r) for r in got.collect()} == want
