@@ -9,7 +9,6 @@ pushed towards the scan by Catalyst.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame
@@ -39,11 +38,6 @@ def has_field(df: DataFrame, dotted: str) -> bool:
     return True
 
 
-def version_columns(df: DataFrame, version: Sequence[str] = DEFAULT_VERSION) -> list[str]:
-    """The version columns of ``version`` that exist in ``df`` (``source`` is optional)."""
-    return [c for c in version if has_field(df, c)]
-
-
 def is_upsert(op: Column | None = None) -> Column:
     op = F.col("op") if op is None else op
     return op.isin(*UPSERT_OPS)
@@ -74,11 +68,6 @@ def any_image_key(key: str = "id") -> Column:
     )
 
 
-def newest_first(columns: Sequence[str]) -> list[Column]:
-    """Descending sort keys with nulls ranked lowest."""
-    return [F.col(c).desc_nulls_last() for c in columns]
-
-
 def _has_map(dtype: DataType) -> bool:
     if isinstance(dtype, MapType):
         return True
@@ -127,10 +116,3 @@ def landed_before(instant: datetime) -> Column:
         else:
             pred = (F.col(name) < value) | ((F.col(name) == value) & pred)
     return pred
-
-
-def ms_of(instant: datetime) -> int:
-    """Epoch milliseconds of a datetime (naive values are taken as UTC)."""
-    if instant.tzinfo is None:
-        instant = instant.replace(tzinfo=timezone.utc)
-    return int(instant.timestamp() * 1000)

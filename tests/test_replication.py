@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from changefold.jobs import replication as rj
-from tests.helpers import assert_matches_sql, duck, duck_rows, spark_rows
+from tests.helpers import assert_matches_sql, duck, spark_rows
 
 CASES = [
     (rj.replicate_persons, rj.PERSONS_UPSERT_STATE_SQL),
