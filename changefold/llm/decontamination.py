@@ -24,14 +24,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changefold.llm.common import table, utf8
+from changefold.llm.common import FOLD, table, utf8
 
 MAX_BENCHMARK_BYTES = 32 << 20
 
-# Byte by byte, so that offsets into the text stay valid: A-Z to a-z, ASCII that is no letter or digit to a space.
-_FOLD = bytes(
-    b + 32 if 65 <= b <= 90 else b if b >= 128 or 97 <= b <= 122 or 48 <= b <= 57 else 32 for b in range(256)
-)
 _WORD = re.compile(rb"[^ ]+")
 
 OVERLAP_SCHEMA = (
@@ -41,7 +37,7 @@ OVERLAP_SCHEMA = (
 
 def words_of(text: str | None) -> list[bytes]:
     """The normalised words of a text, in UTF-8."""
-    return (text or "").encode().translate(_FOLD).split()
+    return (text or "").encode().translate(FOLD).split()
 
 
 def item_windows(items: list[tuple[str, str | None]], window: int) -> dict[bytes, tuple[int, list[str]]]:
@@ -68,7 +64,7 @@ def _automaton(windows: dict[bytes, tuple[int, list[str]]]) -> ahocorasick.Autom
 
 
 def _scan(raw: bytes, automaton: ahocorasick.Automaton) -> tuple[int, int, list[str], list[dict]]:
-    folded = raw.translate(_FOLD)
+    folded = raw.translate(FOLD)
     words = folded.split()
     if not words or not len(automaton):
         return len(words), 0, [], []
