@@ -149,7 +149,8 @@ def judged_urls(
         .groupBy("tokens")
         .agg(F.max(F.struct("confidence", "support", "needed", "verdict"))["verdict"].alias("learned"))
     )
-    return parsed.join(judged, "tokens", "left").select(
+    # Stored, so that the join can split a token set that very many URLs have.
+    return parsed.join(settled(judged, "url-verdicts"), "tokens", "left").select(
         key, "host", "path", "rule", F.coalesce("listed", "learned", F.lit(default)).alias("verdict")
     )
 
