@@ -20,17 +20,17 @@ from __future__ import annotations
 
 import base64
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import regex
 import tiktoken
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StructField, StructType
 
-from changefold.llm.common import settled, table
+from changefold.llm.common import in_slices, settled, table
 
 # The split pattern that belongs to the rank files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -59,43 +59,36 @@ class ByteBpe:
         self._ranks = spark.sparkContext.broadcast(ranks)
         self._pattern = pattern
 
-    def encode_column(self, text: Column) -> Column:
-        """Ids of each whole text as little-endian unsigned 32-bit integers; null counts as empty."""
-        ranks, pattern = self._ranks, self._pattern
+    def _encoder(self) -> Callable[[str | None], bytes]:
+        bpe = tiktoken.Encoding("ranks", pat_str=self._pattern, mergeable_ranks=self._ranks.value, special_tokens={})
+        return lambda text: np.array(bpe.encode_ordinary(text or ""), "<u4").tobytes()
 
-        @F.pandas_udf("binary")
-        def encode(parts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-            bpe = tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=ranks.value, special_tokens={})
-            for texts in parts:
-                yield texts.map(lambda x: np.array(bpe.encode_ordinary(x), "<u4").tobytes())
+    def _decoder(self) -> Callable[[bytes | None], bytes]:
+        token = {rank: raw for raw, rank in self._ranks.value.items()}.__getitem__
+        return lambda ids: b"".join(map(token, np.frombuffer(ids or b"", "<u4").tolist()))
 
-        return encode(F.coalesce(text, F.lit("")))
+    def encode_whole(self, rows: DataFrame, text: str = "text") -> DataFrame:
+        """As :meth:`encode`, each text by one task."""
+        return _replaced(rows, text, "ids", self._encoder)
 
-    def decode_column(self, ids: Column) -> Column:
-        """The bytes that ids stand for; bytes, because ids can end inside a character."""
-        ranks = self._ranks
-
-        @F.pandas_udf("binary")
-        def decode(parts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-            token = {rank: raw for raw, rank in ranks.value.items()}.__getitem__
-            for column in parts:
-                yield column.map(lambda x: b"".join(map(token, np.frombuffer(x, "<u4").tolist())))
-
-        return decode(ids)
+    def decode(self, rows: DataFrame, ids: str = "ids", to: str = "decoded") -> DataFrame:
+        """``rows`` with the ids replaced by the bytes they stand for; bytes, because ids can end inside a character."""
+        return _replaced(rows, ids, to, self._decoder)
 
     def encode(self, rows: DataFrame, text: str = "text", chunk: int = CHUNK, overlap: int = OVERLAP) -> DataFrame:
-        """``rows`` with its text column replaced by ``ids`` (binary, four bytes an id).
+        """``rows`` with the text replaced by ``ids``: little-endian unsigned 32-bit integers in one binary.
 
         Null and empty texts give no ids.  Rows are independent: equal rows
-        stay and get equal ids.
+        stay and get equal ids.  A column that is called ``ids`` already is
+        replaced.
         """
+        rows = rows.drop("ids") if text != "ids" else rows
         long = F.coalesce(F.char_length(F.col(text)) > chunk, F.lit(False))
-        short_rows = rows.where(~long).withColumn("ids", self.encode_column(F.col(text))).drop(text)
         key = "__text_digest"
         keyed = rows.where(long).withColumn(key, F.sha2(F.col(text).cast("binary"), 256))
         texts = keyed.select(key, F.col(text).alias("text")).dropDuplicates([key])
         ids = self._encode_long(texts, key, chunk, overlap)
-        return short_rows.unionByName(keyed.drop(text).join(ids, key).drop(key))
+        return self.encode_whole(rows.where(~long), text).unionByName(keyed.drop(text).join(ids, key).drop(key))
 
     def _encode_long(self, texts: DataFrame, key: str, chunk: int, overlap: int) -> DataFrame:
         """``key, ids`` of long texts, each spread over many tasks."""
@@ -120,19 +113,30 @@ class ByteBpe:
         )
         first = (F.col("cut") - F.col("start") + 1).cast("int")
         length = F.when(F.col("last"), F.char_length("text")).otherwise(F.col("next_cut") - F.col("cut")).cast("int")
-        pieces = (
-            chunks.join(seams.where(~F.col("whole")), [key, "part"])
-            .select(key, "part", self.encode_column(F.substring("text", first, length)).alias("ids"))
-            .groupBy(key)
-            .agg(F.array_sort(F.collect_list(F.struct("part", "ids"))).alias("parts"))
-            .select(key, F.pandas_udf(_joined, "binary")(F.col("parts.ids")).alias("ids"))
+        pieces = chunks.join(seams.where(~F.col("whole")), [key, "part"]).select(
+            key, "part", F.substring("text", first, length).alias("text")
         )
         unseamed = texts.join(seams.where("whole").select(key).distinct(), key, "left_semi")
-        return pieces.unionByName(unseamed.select(key, self.encode_column(F.col("text")).alias("ids")))
+        encoded = self.encode_whole(pieces.unionByName(unseamed.select(key, F.lit(0).alias("part"), "text")))
+        parts = encoded.groupBy(key).agg(F.array_sort(F.collect_list(F.struct("part", "ids")))["ids"].alias("parts"))
+        return _replaced(parts, "parts", "ids", lambda: b"".join)
+
+
+def _replaced(rows: DataFrame, source: str, target: str, worker: Callable[[], Callable]) -> DataFrame:
+    """``rows`` with column ``source`` replaced by a binary ``target`` that ``worker()`` makes of each value."""
+    others = [f for f in rows.schema.fields if f.name not in (source, target)]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        make = worker()
+
+        def each(batch: pa.RecordBatch) -> pa.RecordBatch:
+            made = pa.array([make(x.as_py()) for x in batch.column(0)], pa.binary())
+            return pa.RecordBatch.from_arrays([*batch.columns[1:], made], names=[*batch.schema.names[1:], target])
 
+        yield from in_slices(each)(batches)
 
-def _joined(parts: pd.Series) -> pd.Series:
-    return parts.map(b"".join)
+    schema = StructType([*others, StructField(target, BinaryType())])
+    return rows.select(source, *(f.name for f in others)).mapInArrow(run, schema)
 
 
 def _chunker(chunk: int, overlap: int):
@@ -182,9 +186,8 @@ def encoded_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | N
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
     bpe = ByteBpe(spark, read_ranks(os.path.join(folder, RANK_FILE)))
     ids = bpe.encode(table(spark, data_dir, "documents").select("doc_id", "text"))
-    return ids.select(
-        "doc_id",
-        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
-        F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(bpe.decode_column(F.col("ids")), 256).alias("decoded_sha256"),
+    described = ids.select(
+        "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"), "ids"
     )
+    decoded = bpe.decode(described)
+    return decoded.select("doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"))
