@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changefold.llm.common import FOLD, table, utf8
+from changefold.llm.common import FOLD, settled, sized_for_broadcast, table, utf8
 
 MAX_BENCHMARK_BYTES = 32 << 20
 
@@ -142,6 +142,14 @@ def benchmark_overlaps(
     return rows.mapInArrow(scan, schema).withColumnRenamed("row_key", key)
 
 
+def uncontaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """``documents`` without those that hold any benchmark window, all columns unchanged."""
+    row = F.xxhash64("doc_id", "text")
+    overlaps = benchmark_overlaps(documents.select(row.alias("__row"), "text"), benchmark, key="__row")
+    hit = settled(overlaps.where("n_hit > 0").select("__row").distinct(), "contaminated")
+    return documents.join(sized_for_broadcast(hit), row == F.col("__row"), "left_anti")
+
+
 def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, how much of it repeats the benchmark, and a digest of the items it repeats."""
     found = benchmark_overlaps(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))

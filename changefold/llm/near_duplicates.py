@@ -249,6 +249,17 @@ def near_duplicate_groups(
     )
 
 
+def without_near_copies(documents: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
+    """``documents`` with one row per group of near copies, the one with the smallest id, all columns unchanged.
+
+    Rows without an id always stay.
+    """
+    groups = near_duplicate_groups(documents.select("doc_id", "text"), words, percent)
+    dropped = groups.where("doc_id != component_id").select(F.col("doc_id").alias("__dropped_id")).distinct()
+    marks = sized_for_broadcast(settled(dropped, "near-copies"))
+    return documents.join(marks, F.col("doc_id") == F.col("__dropped_id"), "left_anti")
+
+
 def linked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of all documents that share nine tenths of their three-word shingles."""
     return near_duplicate_groups(table(spark, data_dir, "documents"), words=3, percent=90)
