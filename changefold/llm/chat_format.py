@@ -42,35 +42,39 @@ def unescaped(text: Column) -> Column:
     return F.replace(out, F.lit("\\b"), F.lit("\\"))
 
 
-def _reach(messages: DataFrame) -> list[DataFrame]:
-    """Links of doubling length: ``tree, id, up, depth, total`` with ``up`` 1, 2, 4, ... messages higher.
+def _reach(messages: DataFrame) -> tuple[list[DataFrame], DataFrame]:
+    """Links of doubling length, and what lies between every message and its root.
 
-    ``depth`` and ``total`` cover the messages from ``id`` up to, not including, ``up``.
+    The k-th table has ``tree, id, up`` for the messages with an ancestor ``up``
+    exactly 2**k messages higher.  The other one has ``tree, id, depth, total``:
+    the messages from ``id`` up to its root and the sum of their scores.  A
+    message leaves the doubling as soon as its root is reached.
     """
     above = messages.select("tree", F.col("id").alias("parent")).withColumn("found", F.lit(True))
-    first = messages.join(above, ["tree", "parent"], "left").select(
-        "tree",
-        "id",
-        F.when(F.col("found"), F.col("parent")).alias("up"),
-        F.lit(1).cast("long").alias("depth"),
-        F.coalesce("score", F.lit(0.0)).alias("total"),
+    reached = checkpointed(
+        messages.join(above, ["tree", "parent"], "left").select(
+            "tree",
+            "id",
+            F.when(F.col("found"), F.col("parent")).alias("up"),
+            F.lit(1).cast("long").alias("depth"),
+            F.coalesce("score", F.lit(0.0)).alias("total"),
+        )
     )
-    levels = [checkpointed(first)]
-    longest = levels[0].count()
-    while 1 << (len(levels) - 1) <= longest and not levels[-1].where("up is not null").isEmpty():
-        last = levels[-1]
-        further = last.select(
+    n_messages, levels = reached.count(), []
+    rooted, climbing = reached.where("up is null"), reached.where("up is not null")
+    # A message in or under a circle of replies never gets to a root; the count ends its climb.
+    while 1 << len(levels) <= n_messages and not climbing.isEmpty():
+        levels.append(climbing.select("tree", "id", "up"))
+        further = climbing.unionByName(rooted).select(
             "tree", F.col("id").alias("up"), F.col("up").alias("next"), F.col("depth").alias("d"), F.col("total").alias("t")
         )
-        doubled = last.join(further, ["tree", "up"], "left").select(
-            "tree",
-            "id",
-            F.col("next").alias("up"),
-            (F.col("depth") + F.coalesce("d", F.lit(0))).alias("depth"),
-            (F.col("total") + F.coalesce("t", F.lit(0.0))).alias("total"),
+        reached = checkpointed(
+            climbing.join(further, ["tree", "up"]).select(
+                "tree", "id", F.col("next").alias("up"), (F.col("depth") + F.col("d")).alias("depth"), (F.col("total") + F.col("t")).alias("total")
+            )
         )
-        levels.append(checkpointed(doubled))
-    return levels
+        rooted, climbing = rooted.unionByName(reached.where("up is null")), reached.where("up is not null")
+    return levels, rooted.drop("up")
 
 
 def conversations_of(messages: DataFrame, branches: int | None = 1, trained_role: str = "assistant") -> DataFrame:
@@ -94,10 +98,10 @@ def conversations_of(messages: DataFrame, branches: int | None = 1, trained_role
         .select("tree", "id", "m.*")
     )
     unique = checkpointed(unique)
-    levels = _reach(unique)
+    levels, rooted = _reach(unique)
 
-    parents = levels[0].where("up is not null").select("tree", F.col("up").alias("id"))
-    leaves = levels[-1].where("up is null").join(parents, ["tree", "id"], "left_anti")
+    parents = unique.select("tree", F.col("parent").alias("id"))
+    leaves = rooted.join(parents, ["tree", "id"], "left_anti")
     best = Window.partitionBy("tree").orderBy(F.desc("score"), "leaf")
     ranked = leaves.select("tree", F.col("id").alias("leaf"), (F.col("total") / F.col("depth")).alias("score")).withColumn(
         "rank", F.row_number().over(best)
@@ -105,12 +109,12 @@ def conversations_of(messages: DataFrame, branches: int | None = 1, trained_role
     chosen = ranked if branches is None else ranked.where(F.col("rank") <= branches)
 
     paths = chosen.withColumns({"id": F.col("leaf"), "above": F.lit(0).cast("long")})
-    for k, level in enumerate(levels[:-1]):
-        links = level.where("up is not null").select("tree", "id", "up")
+    # From the longest links down, so that a short branch takes part only in the last, short ones.
+    for k, level in reversed(list(enumerate(levels))):
         own = F.struct(F.col("id"), F.col("above"))
         higher = F.when(F.col("up").isNotNull(), F.struct(F.col("up").alias("id"), (F.col("above") + (1 << k)).alias("above")))
         paths = (
-            paths.join(links, ["tree", "id"], "left")
+            paths.join(level, ["tree", "id"], "left")
             .select("tree", "leaf", "score", "rank", F.explode(F.array_compact(F.array(own, higher))).alias("m"))
             .select("tree", "leaf", "score", "rank", "m.*")
         )
