@@ -21,6 +21,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -137,12 +138,13 @@ def perplexities(documents: DataFrame, model: DataFrame, shard_entries: int = SH
     rows = documents.select("doc_id", F.xxhash64("text").alias("text_key"), F.coalesce("text", F.lit("")).alias("text"))
     sums = None
     for shard in range(shards):
-        held = model.where(anywhere | (home == shard)).toPandas()
-        tables = {}
-        for n in range(1, ORDER + 1):
-            for kind in "pb":
-                part = held[(held["n"] == n) & (held["kind"] == kind)].sort_values("gram")
-                tables[n, kind] = (part["gram"].to_numpy(np.int64), part["value"].to_numpy(np.float32))
+        held = model.where(anywhere | (home == shard)).sort("gram").toArrow()
+        tables = {
+            (n, kind): (part["gram"].to_numpy(), part["value"].to_numpy().astype(np.float32))
+            for n in range(1, ORDER + 1)
+            for kind in "pb"
+            for part in [held.filter((pc.field("n") == n) & (pc.field("kind") == kind))]
+        }
         scored = rows.mapInArrow(_scorer(spark.sparkContext.broadcast(tables), shard, shards), "doc_id long, text_key long, total double, n long")
         sums = scored if sums is None else sums.unionByName(scored)
     mean = F.sum("total") / F.greatest(F.sum("n"), F.lit(1))
