@@ -113,7 +113,7 @@ def copy_groups(documents: DataFrame, is_stored: Column, key: str = "doc_id", te
     its rows stands for itself.
     """
     digests = settled(
-        documents.select(F.col(key).alias("doc_id"), text_digest(text).alias("digest"), is_stored.alias("stored")),
+        documents.select(F.col(key).alias("doc_id"), text_digest(text).alias("digest"), F.coalesce(is_stored, F.lit(False)).alias("stored")),
         "digests",
     )
     snapshot = take_snapshot(digests.where("stored"))

@@ -85,7 +85,7 @@ def train(examples: DataFrame, epochs: int = 6) -> tuple[np.ndarray, np.ndarray]
     rows = examples.select("raw", F.col("label").cast("int").alias("label"))
     sparse = rows.mapInArrow(in_slices(featurise), "at array<int>, label int")
     # One task learns from the sample, in the order of a fixed seed.
-    model = sparse.coalesce(1).sortWithinPartitions(F.xxhash64("at")).mapInArrow(fit, "feature long, weight double").toPandas()
+    model = sparse.repartition(1).sortWithinPartitions(F.xxhash64("at")).mapInArrow(fit, "feature long, weight double").toPandas()
     return model["feature"].to_numpy(), model["weight"].to_numpy()
 
 
