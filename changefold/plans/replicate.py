@@ -31,7 +31,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from changefold.functions.events import DELETE_OP, EVENT_OPS, UPSERT_OPS, landing_hour
 from changefold.operators.compact import change_events, current_state, newest_event_per_key, payload
 from changefold.operators.merge import apply_changes, merge_upsert
-from changefold.plans.spec import TableSpec, check_specs, validate_specs
+from changefold.plans.spec import InvalidSpecs, TableSpec, check_specs, validate_specs
 from changefold.sources.changelog import read_changelog
 from changefold.sources.replica import (
     BUCKET_COLUMN,
@@ -229,6 +229,8 @@ def replicate_table(spark: SparkSession, spec: TableSpec, log: DataFrame | None
     restored first, so the load-or-merge choice sees it.  A missing source is
     reported as ``skipped``; every other failure is raised.
     """
+    if not spec.target_path.strip():
+        raise InvalidSpecs(f"table {spec.table_name} has no target path")
     if log is None:
         if not path_exists(spark, spec.source_path):
             return Outcome(spec.table_name, "skipped", None, spec.target_path)

@@ -71,12 +71,14 @@ def specs_from_table(
     rows = specs.orderBy(F.col("run_order").asc_nulls_last(), F.col("table_name")).collect()
     out = []
     for r in rows:
+        target = (r["target_path"] or "").strip().strip("/")
         out.append(
             TableSpec(
                 table_name=r["table_name"],
                 primary_key=r["primary_key"],
                 source_path=source_location(source_root, r["source_table"], r["source_format"]),
-                target_path=f"{target_root.rstrip('/')}/{(r['target_path'] or '').strip().lstrip('/')}",
+                # A blank path must not stand for the root of all replicas.
+                target_path=f"{target_root.rstrip('/')}/{target}" if target else "",
                 source_format=r["source_format"],
                 partition_by=r["partition_by"],
                 process_delete=bool(r["process_delete"]),
@@ -128,7 +130,7 @@ def validate_specs(spark: SparkSession, specs: DataFrame, source_root: str) -> D
             exists & F.col("partition_by").isNotNull() & ~F.array_contains("fields", F.col("partition_by")),
         ),
         ("duplicate_name", F.col("__dups") > 1),
-        ("empty_path", F.col("target_path").isNull() | (F.trim(F.col("target_path")) == "")),
+        ("empty_path", F.col("target_path").isNull() | F.col("target_path").rlike(r"(?U)^\s*$")),
     ]
     problems = F.array(*[F.when(cond, F.lit(code)) for code, cond in checks])
     return (
