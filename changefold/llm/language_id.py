@@ -64,14 +64,15 @@ def cluster(vectors: np.ndarray, k: int, rounds: int = 8) -> tuple[np.ndarray, n
     return centroids.astype(np.float32), np.array(reach)
 
 
-def fit(examples: DataFrame) -> tuple[np.ndarray, list[str], np.ndarray, np.ndarray]:
-    """IDF, languages, centroids and reaches learned from ``text, lang`` rows with letters."""
+def fit(examples: DataFrame, key: str) -> tuple[np.ndarray, list[str], np.ndarray, np.ndarray]:
+    """IDF, languages, centroids and reaches learned from ``key, text, lang`` rows with letters."""
     languages = examples.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MAX_LANGUAGES).collect()
     share = F.lit(None).cast("double")
     if languages:
         shares = [x for r in languages for x in (F.lit(r["lang"]), F.lit(min(1.0, PER_LANGUAGE / r["count"])))]
         share = F.create_map(*shares)[F.col("lang")]
-    drawn = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share * 1_000_000
+    # Drawn by key, not by text: a text with many copies is then drawn in proportion, never all at once.
+    drawn = F.pmod(F.xxhash64(F.col(key)), F.lit(1_000_000)) < share * 1_000_000
 
     def count(batch: pa.RecordBatch) -> pa.RecordBatch:
         found = [ngram_counts(text.as_py()).astype(np.int32).tobytes() for text in batch.column(1)]
@@ -113,12 +114,14 @@ def has_letter(text: str):
 def identified_languages(documents: DataFrame, examples: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``key, lang_pred, score, rejected`` for every row of ``documents``.
 
-    ``examples`` has ``text`` and ``lang``; rows without a language or letter
+    ``examples`` has the key, ``text`` and ``lang``; rows without a language or letter
     are not learned from.  ``score`` is the cosine, 0 to 1.  Texts that are
     null or have no letter, and all texts if nothing was learned, get ``und``
     with score 0.
     """
-    model = documents.sparkSession.sparkContext.broadcast(fit(examples.where(F.col("lang").isNotNull() & has_letter("text"))))
+    model = documents.sparkSession.sparkContext.broadcast(
+        fit(examples.where(F.col("lang").isNotNull() & has_letter("text")), key)
+    )
 
     def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         idf, languages, centroids, reach = model.value
