@@ -9,6 +9,7 @@ pushed towards the scan by Catalyst.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame
@@ -48,9 +49,15 @@ def is_delete(op: Column | None = None) -> Column:
     return op == F.lit(DELETE_OP)
 
 
-def event_image() -> Column:
-    """The image an event applies: ``after`` for upserts, ``before`` for deletes."""
-    return F.when(is_upsert(), F.col("after")).when(is_delete(), F.col("before"))
+def event_image(fields: Sequence[str] | None = None) -> Column:
+    """The image an event applies: ``after`` for upserts, ``before`` for deletes.
+
+    With ``fields`` the image holds only those, picked one by one, so that a
+    columnar scan reads no other part of the images.
+    """
+    if fields is None:
+        return F.when(is_upsert(), F.col("after")).when(is_delete(), F.col("before"))
+    return F.struct(*[event_key(f).alias(f) for f in fields])
 
 
 def event_key(key: str = "id") -> Column:
@@ -78,15 +85,17 @@ def _has_map(dtype: DataType) -> bool:
     return False
 
 
-def fingerprint(column: str, dtype: DataType) -> Column:
-    """A 64-bit hash of a row image, used only to make tie-breaks repeatable.
+def comparable(column: str, dtype: DataType) -> Column:
+    """A row image that can be compared and hashed.
 
-    Spark refuses to hash maps (equal maps may hash differently), so an image
-    holding a map is hashed through its JSON text instead.
+    Spark does neither to maps, so an image holding a map becomes its JSON text.
     """
-    if _has_map(dtype):
-        return F.xxhash64(F.to_json(F.col(column)))
-    return F.xxhash64(F.col(column))
+    return F.to_json(F.col(column)) if _has_map(dtype) else F.col(column)
+
+
+def fingerprint(column: str, dtype: DataType) -> Column:
+    """A 64-bit hash of a row image, used only to make tie-breaks repeatable."""
+    return F.xxhash64(comparable(column, dtype))
 
 
 def landing_hour() -> Column:

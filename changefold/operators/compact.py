@@ -44,6 +44,7 @@ def change_events(
     ops: Sequence[str] = EVENT_OPS,
     version: Sequence[str] = DEFAULT_VERSION,
     carry: Sequence[Column] = (),
+    fields: Sequence[str] | None = None,
 ) -> DataFrame:
     """Normalise a change log to one row per applicable event.
 
@@ -51,7 +52,8 @@ def change_events(
     null when the log has no ``source``), ``image`` (after for r/c/u, before for
     d, kept nested so payload names cannot collide with the envelope), then
     any ``carry`` columns.  Rows with another or null op, or a null key, are
-    dropped.
+    dropped.  ``fields`` narrows the image to the payload fields the caller
+    needs; the scan then reads no others.
     """
     ts = version[0]
     lsn = F.col(version[1]) if len(version) > 1 and has_field(log, version[1]) else F.lit(None).cast("bigint")
@@ -63,7 +65,7 @@ def change_events(
             F.col("op"),
             F.col(ts).alias("ts_ms"),
             lsn.alias("lsn"),
-            event_image().alias("image"),
+            event_image(fields).alias("image"),
             *carry,
         )
         .where(F.col("key").isNotNull())
@@ -180,7 +182,7 @@ def newest_events(log: DataFrame, n: int, key: str = "id") -> DataFrame:
 
 def compact_changelog(log: DataFrame, key: str = "id", version: Sequence[str] = DEFAULT_VERSION) -> DataFrame:
     """The newest event of each key, deletes included: key, op, ts_ms, source_lsn, deleted."""
-    newest = newest_event_per_key(change_events(log, key, EVENT_OPS, version))
+    newest = newest_event_per_key(change_events(log, key, EVENT_OPS, version, fields=[key]))
     return newest.select(
         F.col("key").alias(key),
         "op",
@@ -196,8 +198,9 @@ def current_state(
     process_delete: bool = True,
     delete_policy: str = "ordered",
     version: Sequence[str] = DEFAULT_VERSION,
+    fields: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Current-state rows (payload columns) of a whole change log.
+    """Current-state rows (payload columns, or only ``fields``) of a whole change log.
 
     * deletes off: newest upsert image per key, deletes ignored;
     * ``delete_policy="ordered"``: the newest event per key wins, and the key is
@@ -206,12 +209,12 @@ def current_state(
       any delete names, whatever the times.
     """
     if not process_delete:
-        return latest_per_key(log, key, version)
+        return payload(newest_event_per_key(change_events(log, key, UPSERT_OPS, version, fields=fields)))
     if delete_policy == "ordered":
-        newest = newest_event_per_key(change_events(log, key, EVENT_OPS, version))
+        newest = newest_event_per_key(change_events(log, key, EVENT_OPS, version, fields=fields))
         return payload(newest.where(F.col("op") != DELETE_OP))
     if delete_policy == "always":
-        upserts = newest_event_per_key(change_events(log, key, UPSERT_OPS, version))
+        upserts = newest_event_per_key(change_events(log, key, UPSERT_OPS, version, fields=fields))
         deleted = change_events(log, key, (DELETE_OP,), version).select("key")
         return payload(upserts.join(deleted, "key", "left_anti"))
     raise ValueError(f"unknown delete_policy {delete_policy!r}; use 'ordered' or 'always'")

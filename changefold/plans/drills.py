@@ -9,7 +9,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from changefold.plans.replicate import change_set, load_rows, merged_rows, read_source, touched_partition_rows
+from changefold.plans.replicate import (
+    change_set,
+    load_rows,
+    merged_rows,
+    read_source,
+    row_changes,
+    touched_partition_rows,
+)
 from changefold.plans.spec import TableSpec
 from changefold.sources.replica import (
     read_replica,
@@ -55,9 +62,9 @@ def stop_during_partition_swap(spark: SparkSession, spec: TableSpec, log: DataFr
     """
     log = read_source(spark, spec) if log is None else log
     keys, rows = change_set(log, spec)
-    values, part_rows = touched_partition_rows(
-        spark, spec.target_path, spec.primary_key, spec.partition_by, keys, rows
-    )
+    target = read_replica(spark, spec.target_path)
+    changes = row_changes(target, keys, rows, spec.primary_key)
+    values, part_rows = touched_partition_rows(target, changes, spec.primary_key, spec.partition_by)
     journal, journal_path = stage_partitions(part_rows, spec.target_path, spec.partition_by, values, run_id())
     first = (journal["replace"] + journal["remove"])[:1]
     for folder in first:

@@ -4,9 +4,9 @@ Each run builds one lazy plan per table and performs one staged write
 (:mod:`changefold.sources.replica`).  The plan is:
 
 * first load — scan, top-1 event per key, drop deleted keys, write;
-* merge into a laid-out replica — only the layout partitions the change set
-  touches (values of its new rows, and values holding a changed key) are
-  read, merged and swapped in; the other partition folders are untouched;
+* merge into a laid-out replica — only the partitions in which a row really
+  changes, moves or goes are merged and swapped in; the other partition
+  folders are untouched, and replaying a log rewrites nothing;
 * merge otherwise — ``replica LEFT ANTI JOIN changed keys UNION new rows``, where the
   changed keys are a distinct over the log's event keys and the new rows are
   the top-1 event per key that leaves a row.  With adaptive execution Spark
@@ -28,9 +28,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from changefold.functions.events import DELETE_OP, EVENT_OPS, UPSERT_OPS, landing_hour
+from changefold.functions.events import DELETE_OP, EVENT_OPS, UPSERT_OPS, comparable, landing_hour
 from changefold.operators.compact import change_events, current_state, newest_event_per_key, payload
-from changefold.operators.merge import apply_changes, merge_upsert
+from changefold.operators.merge import align_columns, apply_changes, merge_upsert
 from changefold.plans.spec import InvalidSpecs, TableSpec, check_specs, validate_specs
 from changefold.sources.changelog import read_changelog
 from changefold.sources.replica import (
@@ -41,7 +41,6 @@ from changefold.sources.replica import (
     recover,
     replace_partitions,
     replica_buckets,
-    replica_bytes,
     replica_exists,
     replica_schema,
     write_replica,
@@ -110,47 +109,46 @@ def merged_rows(target: DataFrame, log: DataFrame, spec: TableSpec) -> DataFrame
     return apply_changes(target, keys, rows, key)
 
 
-def touched_values(target: DataFrame, keys: DataFrame, rows: DataFrame, key: str, column: str) -> list:
-    """Layout values a merge must rewrite: those of the new rows, and those holding a changed key.
+def row_changes(target: DataFrame, keys: DataFrame, rows: DataFrame, key: str) -> DataFrame:
+    """What a change set really changes: ``key``, and its row before (``old``) and after (``new``).
 
-    Only these values (never rows) reach the driver; the replica side reads
-    just the key and layout columns.
+    Keys whose new row equals the stored one are left out, so replaying a log
+    changes nothing.  A null ``old`` is an added key, a null ``new`` a removed one.
     """
-    held = target.select(key, column).join(keys.withColumnRenamed("key", key), key, "left_semi").select(column)
-    values = held.unionByName(rows.select(column)).distinct().collect()
-    return [r[0] for r in values]
+    image = F.struct(*target.columns)
+    held = target.join(keys.select(F.col("key").alias(key)), key, "left_semi")
+    old = held.select(F.col(key).alias("key"), image.alias("old"))
+    new = align_columns(rows, target.schema).select(F.col(key).alias("key"), image.alias("new"))
+    same = comparable("old", target.schema).eqNullSafe(comparable("new", target.schema))
+    return new.join(old, "key", "full_outer").where(~same)
 
 
-def touched_partition_rows(
-    spark: SparkSession, target_path: str, key: str, column: str, keys: DataFrame, rows: DataFrame
-):
-    """The touched layout values and the complete new rows of those partitions."""
-    target = read_replica(spark, target_path)
-    values = touched_values(target, keys, rows, key, column)
+def touched_partition_rows(target: DataFrame, changes: DataFrame, key: str, column: str) -> tuple[list, DataFrame]:
+    """The layout values that ``changes`` touch and the complete new rows of those partitions.
+
+    Only layout values (never rows) reach the driver.
+    """
+    before, after = (changes.where(F.col(side).isNotNull()).select(f"{side}.*") for side in ("old", "new"))
+    values = [r[0] for r in before.select(column).unionByName(after.select(column)).distinct().collect()]
     present = [v for v in values if v is not None]
     cond = F.col(column).isin(*present) if present else F.lit(False)
     if len(present) < len(values):
         cond = cond | F.col(column).isNull()
-    return values, apply_changes(target.where(cond), keys, rows, key)
+    return values, apply_changes(target.where(cond), changes.select("key"), after, key)
 
 
-# Below this stored size a laid-out replica is rewritten whole: one Spark job
-# costs less than the touched-partition query, partition staging and swaps.
-WHOLE_REWRITE_BELOW_BYTES = 256 * 1024 * 1024
-
-
-def touched_bucket_rows(
+def _with_buckets(
     spark: SparkSession, target_path: str, key: str, buckets: int, keys: DataFrame, rows: DataFrame
-):
-    """The key buckets a change set touches and the complete new rows of those buckets.
+) -> tuple[DataFrame, DataFrame]:
+    """The replica's rows in the buckets that ``keys`` may touch, and ``rows``, both with their bucket.
 
-    The buckets come from the changed keys alone; the replica is read only in
-    those bucket folders (partition pruning on the bucket column).
+    The buckets come from the keys alone; other bucket folders are not read.
     """
-    touched = [r[0] for r in keys.select(key_bucket("key", buckets)).distinct().collect()]
-    target = read_replica(spark, target_path, keep_layout=True).where(F.col(BUCKET_COLUMN).isin(*touched))
-    merged = apply_changes(target.drop(BUCKET_COLUMN), keys, rows, key)
-    return touched, merged.withColumn(BUCKET_COLUMN, key_bucket(key, buckets))
+    schema, _ = replica_schema(spark, target_path)
+    typed = keys.select(F.col("key").cast(schema[key].dataType).alias("key"))
+    near = [r[0] for r in typed.select(key_bucket("key", buckets)).distinct().collect()]
+    target = read_replica(spark, target_path, keep_layout=True).where(F.col(BUCKET_COLUMN).isin(*near))
+    return target, align_columns(rows, schema).withColumn(BUCKET_COLUMN, key_bucket(key, buckets))
 
 
 def apply_change_set(
@@ -160,19 +158,16 @@ def apply_change_set(
     keys: DataFrame,
     rows: DataFrame,
     partition_by: str | None = None,
-    whole_rewrite_below_bytes: int = WHOLE_REWRITE_BELOW_BYTES,
     key_buckets: int = 0,
 ) -> str:
     """Fold a change set (changed ``keys`` and the ``rows`` they now hold) into a replica.
 
     Creates the replica when there is none (laid out by ``partition_by``, or
     by ``key_buckets`` hash buckets of the key when that is set and there is
-    no layout column).  A laid-out replica stored in at least
-    ``whole_rewrite_below_bytes`` has only its touched partitions or buckets
-    read, merged and swapped in (the change set is persisted, as it feeds the
-    touched-value query and the rewrite); any other replica is rewritten
-    whole by a staged write that keeps its layout.  Returns ``load``,
-    ``partitions``, ``buckets`` or ``rewrite``.
+    no layout column).  A laid-out replica has only the partitions or buckets
+    in which a row changes merged and swapped in; one without a layout is
+    rewritten whole.  Returns ``load``, ``partitions``, ``buckets`` or
+    ``rewrite``.
     """
     recover(spark, target_path)
     if not replica_exists(spark, target_path):
@@ -180,25 +175,23 @@ def apply_change_set(
         return "load"
     _, layout = replica_schema(spark, target_path)
     stored_buckets = replica_buckets(spark, target_path)
-    large = replica_bytes(spark, target_path) >= whole_rewrite_below_bytes
-    if large and (stored_buckets or (partition_by and layout == [partition_by])):
-        keys, rows = keys.persist(), rows.persist()
-        try:
-            if stored_buckets:
-                column = BUCKET_COLUMN
-                values, part_rows = touched_bucket_rows(spark, target_path, key, stored_buckets[1], keys, rows)
-            else:
-                column = partition_by
-                values, part_rows = touched_partition_rows(spark, target_path, key, partition_by, keys, rows)
-            if values:
-                replace_partitions(part_rows, target_path, column, values)
-        finally:
-            keys.unpersist()
-            rows.unpersist()
-        return "buckets" if stored_buckets else "partitions"
-    merged = apply_changes(read_replica(spark, target_path), keys, rows, key)
-    write_replica(merged, target_path, None if stored_buckets else partition_by, stored_buckets)
-    return "rewrite"
+    target = read_replica(spark, target_path)
+    if stored_buckets:
+        column = BUCKET_COLUMN
+        target, rows = _with_buckets(spark, target_path, key, stored_buckets[1], keys, rows)
+    elif partition_by and layout == [partition_by]:
+        column = partition_by
+    else:
+        write_replica(apply_changes(target, keys, rows, key), target_path, partition_by)
+        return "rewrite"
+    changes = row_changes(target, keys, rows, key).persist()
+    try:
+        values, merged = touched_partition_rows(target, changes, key, column)
+        if values:
+            replace_partitions(merged, target_path, column, values)
+    finally:
+        changes.unpersist()
+    return "buckets" if stored_buckets else "partitions"
 
 
 def _buckets(spec: TableSpec) -> tuple[str, int] | None:
@@ -212,8 +205,7 @@ def _merge(spark: SparkSession, spec: TableSpec, log: DataFrame) -> None:
         return
     keys, rows = change_set(log, spec)
     apply_change_set(
-        spark, spec.target_path, spec.primary_key, keys, rows, spec.partition_by,
-        spec.whole_rewrite_below_bytes, spec.key_buckets,
+        spark, spec.target_path, spec.primary_key, keys, rows, spec.partition_by, spec.key_buckets
     )
 
 
@@ -283,8 +275,7 @@ def replay_by_landing(spark: SparkSession, spec: TableSpec, log: DataFrame, work
         batch = sliced.where(F.col("landing_ms") == hour)
         rows = payload(batch.where(F.col("op") != DELETE_OP))
         apply_change_set(
-            spark, spec.target_path, spec.primary_key, batch.select("key"), rows, spec.partition_by,
-            spec.whole_rewrite_below_bytes, spec.key_buckets,
+            spark, spec.target_path, spec.primary_key, batch.select("key"), rows, spec.partition_by, spec.key_buckets
         )
     return len(hours)
 

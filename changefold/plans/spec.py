@@ -29,10 +29,8 @@ class TableSpec:
     comes back) or ``"always"`` (any delete removes its key for good).
     ``match_partition`` makes a merge match on key *and* layout value, which
     duplicates a key whose value changed; it exists to reproduce replicas
-    built that way and is off by default.  A laid-out replica stored in at
-    least ``whole_rewrite_below_bytes`` is merged partition by partition;
-    a smaller one is rewritten whole, which is cheaper.  ``key_buckets``
-    lays a replica without a layout column out by that many hash buckets of
+    built that way and is off by default.  A laid-out replica is merged
+    partition by partition.  ``key_buckets`` lays a replica without a layout column out by that many hash buckets of
     its key, so merges into a large replica rewrite only touched buckets.
     """
 
@@ -48,7 +46,6 @@ class TableSpec:
     version: tuple[str, ...] = field(default=DEFAULT_VERSION)
     database_name: str | None = None
     run_order: int = 0
-    whole_rewrite_below_bytes: int = 256 * 1024 * 1024
     key_buckets: int = 0
 
 

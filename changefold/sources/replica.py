@@ -119,12 +119,6 @@ def replica_exists(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, f"{path.rstrip('/')}/{SCHEMA_FILE}")
 
 
-def replica_bytes(spark: SparkSession, path: str) -> int:
-    """Stored size of a replica, from file-system metadata (no data is read)."""
-    fs, p = _fs(spark, path)
-    return int(fs.getContentSummary(p).getLength())
-
-
 def replica_schema(spark: SparkSession, path: str) -> tuple[StructType, list[str]]:
     """The stored schema and layout columns of a replica."""
     meta = json.loads(_read_text(spark, f"{path.rstrip('/')}/{SCHEMA_FILE}"))

@@ -52,8 +52,7 @@ def ev(op, ts, part=None, v=None, key=1, lsn=None):
 
 def run_twice(spark, scratch, first, added, **settings):
     spec = TableSpec("t", "id", f"{scratch}/src", f"{scratch}/replica", partition_by="part",
-                     process_delete=settings.pop("process_delete", True),
-                     whole_rewrite_below_bytes=settings.pop("whole_rewrite_below_bytes", 0), **settings)
+                     process_delete=settings.pop("process_delete", True), **settings)
     schema = envelope(PAYLOAD)
     log1 = spark.createDataFrame(first, schema)
     replicate_table(spark, spec, log1)
@@ -208,8 +207,7 @@ def _files(folder):
 
 
 def test_merge_rewrites_only_touched_partitions(spark, scratch):
-    spec = TableSpec("t", "id", f"{scratch}/src", f"{scratch}/replica", partition_by="part", process_delete=True,
-                     whole_rewrite_below_bytes=0)
+    spec = TableSpec("t", "id", f"{scratch}/src", f"{scratch}/replica", partition_by="part", process_delete=True)
     first = [ev("c", 1, "A", "a", key=1), ev("c", 1, "B", "b", key=2), ev("c", 1, "C", "c", key=3)]
     replicate_table(spark, spec, spark.createDataFrame(first, envelope(PAYLOAD)))
     untouched = {k: v for k, v in _files(spec.target_path).items() if k.startswith("part=C/")}
@@ -226,8 +224,7 @@ def test_merge_rewrites_only_touched_partitions(spark, scratch):
 def test_restart_completes_an_interrupted_partition_swap(spark, scratch):
     from changefold.plans import drills
 
-    spec = TableSpec("t", "id", f"{scratch}/src", f"{scratch}/replica", partition_by="part", process_delete=True,
-                     whole_rewrite_below_bytes=0)
+    spec = TableSpec("t", "id", f"{scratch}/src", f"{scratch}/replica", partition_by="part", process_delete=True)
     first = [ev("c", 1, "A", "a", key=1), ev("c", 1, "B", "b", key=2), ev("c", 1, None, "n", key=3)]
     replicate_table(spark, spec, spark.createDataFrame(first, envelope(PAYLOAD)))
     changes = spark.createDataFrame(
@@ -244,7 +241,7 @@ def test_restart_completes_an_interrupted_partition_swap(spark, scratch):
 
 def test_key_buckets_rewrite_only_touched_buckets(spark, scratch):
     spec = TableSpec("t", "id", f"{scratch}/src", f"{scratch}/replica", process_delete=True,
-                     key_buckets=8, whole_rewrite_below_bytes=0)
+                     key_buckets=8)
     first = [ev("c", 1, "A", f"v{k}", key=k) for k in range(1, 41)]
     replicate_table(spark, spec, spark.createDataFrame(first, envelope(PAYLOAD)))
     before = _files(spec.target_path)
@@ -261,3 +258,14 @@ def test_key_buckets_rewrite_only_touched_buckets(spark, scratch):
     assert got.columns == ["id", "part", "v"]
     want = {(k, "A", f"v{k}") for k in range(1, 41) if k not in (7, 8)} | {(7, "B", "new"), (99, "C", "n")}
     assert {tuple(r) for r in got.collect()} == want
+
+
+@pytest.mark.parametrize("layout", [{"partition_by": "part"}, {"key_buckets": 4}], ids=["partitions", "buckets"])
+def test_replaying_an_unchanged_log_leaves_every_file_in_place(spark, scratch, layout):
+    spec = TableSpec("t", "id", f"{scratch}/src", f"{scratch}/replica", process_delete=True, **layout)
+    events = [ev("c", 1, "A", "a", key=1), ev("c", 1, None, None, key=2), ev("c", 1, "B", "b", key=3), ev("d", 2, "B", key=3)]
+    log = spark.createDataFrame(events, envelope(PAYLOAD))
+    replicate_table(spark, spec, log)
+    before = _files(spec.target_path)
+    assert replicate_table(spark, spec, log).mode == "merge"
+    assert _files(spec.target_path) == before

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from changefold.jobs.common import first_batch, second_batch, table
-from changefold.operators.compact import latest_per_key
+from changefold.operators.compact import compact_changelog, latest_per_key
 from changefold.plans.replicate import merged_rows
 from changefold.plans.spec import TableSpec
 
@@ -28,3 +28,9 @@ def test_merge_scans_replica_without_shuffling_it(spark, sf_dir):
     plan = plan_text(merged_rows(target, second_batch(log), spec))
     assert "LeftAnti" in plan
     assert "EvalPython" not in plan
+
+
+def test_compacting_reads_only_the_fields_it_returns(spark, sf_dir):
+    plan = plan_text(compact_changelog(table(spark, sf_dir, "posts_changes")))
+    assert "ReadSchema" in plan
+    assert "content" not in plan and "title" not in plan, plan
