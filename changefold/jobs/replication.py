@@ -7,6 +7,7 @@ folder, then returns what it reads back from storage.
 from __future__ import annotations
 
 from dataclasses import replace
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +17,8 @@ from changefold.plans import drills
 from changefold.plans.replicate import (
     full_load,
     incremental_apply,
+    live_rows,
+    merge_newest_events,
     replay_by_landing,
     replicate_table,
     replicate_tables,
@@ -24,6 +27,9 @@ from changefold.plans.spec import TableSpec, specs_from_table, validate_specs
 from changefold.sources.replica import read_replica
 from changefold.sources.workspace import fresh_folder
 
+# Start of the last landing hour of the tables: a small increment after everything else.
+LAST_HOUR = datetime(2026, 3, 8, 23)
+
 
 def _spec(data_dir: str, source_table: str, root: str, **settings) -> TableSpec:
     return TableSpec(
@@ -99,6 +105,26 @@ def addresses_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_replica(spark, spec.target_path)
 
 
+def addresses_last_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the last landing hour into addresses by country; countries it does not touch keep their files."""
+    spec = _spec(
+        data_dir, "addresses_changes", fresh_folder(spark, "last_hour"), partition_by="country", process_delete=True
+    )
+    log = table(spark, data_dir, "addresses_changes")
+    full_load(spark, spec, first_batch(log, LAST_HOUR))
+    incremental_apply(spark, spec, second_batch(log, LAST_HOUR))
+    return read_replica(spark, spec.target_path)
+
+
+def posts_by_key_bucket(spark: SparkSession, data_dir: str, buckets: int = 16) -> DataFrame:
+    """Posts kept in hash buckets of their key, with versions; the last landing hour rewrites only its buckets."""
+    path = f"{fresh_folder(spark, 'key_buckets')}/posts"
+    log = table(spark, data_dir, "posts_changes")
+    for batch in (first_batch(log, LAST_HOUR), second_batch(log, LAST_HOUR)):
+        merge_newest_events(spark, path, batch, "id", buckets)
+    return live_rows(read_replica(spark, path))
+
+
 def persons_two_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run 1 sees the first landings and creates the replica; run 2 reads the whole log and merges."""
     root = fresh_folder(spark, "replicate_table")
@@ -222,10 +248,13 @@ USERS_STATE_SQL = _state_sql("users_changes", True)
 POSTS_STATE_SQL = _state_sql("posts_changes", True)
 ADDRESSES_STATE_SQL = _state_sql("addresses_changes", True)
 
-ADDRESSES_INCREMENTAL_SQL = f"""
-WITH t AS ({_state_sql('addresses_changes', True, _B1)}),
+
+
+def _increment_sql(before: str, after: str) -> str:
+    return f"""
+WITH t AS ({_state_sql('addresses_changes', True, before)}),
 n AS (SELECT CASE WHEN op = 'd' THEN before.id ELSE after.id END AS k, op, ts_ms, source.lsn AS lsn, after
-      FROM addresses_changes WHERE op IN ('r', 'c', 'u', 'd') AND {_B2}),
+      FROM addresses_changes WHERE op IN ('r', 'c', 'u', 'd') AND {after}),
 n1 AS (SELECT * FROM n WHERE k IS NOT NULL QUALIFY row_number() OVER (
          PARTITION BY k ORDER BY ts_ms DESC NULLS LAST, lsn DESC NULLS LAST) = 1)
 SELECT * FROM t WHERE id NOT IN (SELECT k FROM n1)
@@ -233,6 +262,10 @@ UNION ALL
 SELECT after.* FROM n1 WHERE op <> 'd'
 """
 
+
+ADDRESSES_INCREMENTAL_SQL = _increment_sql(_B1, _B2)
+ADDRESSES_LAST_HOUR_SQL = _increment_sql(_B1.replace("2026030600", "2026030823"), _B2.replace("2026030600", "2026030823"))
+
 USERS_DELETE_ALWAYS_SQL = f"""
 SELECT * FROM ({_state_sql('users_changes', False)})
 WHERE id NOT IN (SELECT before.id FROM users_changes WHERE op = 'd' AND before.id IS NOT NULL)

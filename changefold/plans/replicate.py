@@ -194,6 +194,28 @@ def apply_change_set(
     return "buckets" if stored_buckets else "partitions"
 
 
+def merge_newest_events(spark: SparkSession, path: str, log: DataFrame, key: str, buckets: int) -> None:
+    """Fold a log into a table of every key's newest event, deletes included.
+
+    The table keeps versions, so an event never overrides a newer one applied
+    by an earlier run.  It is laid out by hash buckets of the key: a run reads
+    and rewrites only the buckets its keys fall into.  :func:`live_rows` gives
+    the replica it stands for.
+    """
+    recover(spark, path)
+    newest = newest_event_per_key(change_events(log, key))
+    if replica_exists(spark, path):
+        known, _ = _with_buckets(spark, path, "key", replica_buckets(spark, path)[1], newest, newest)
+        known = known.drop(BUCKET_COLUMN).join(newest.select("key"), "key", "left_semi")
+        newest = newest_event_per_key(known.unionByName(newest))
+    apply_change_set(spark, path, "key", newest.select("key"), newest, key_buckets=buckets)
+
+
+def live_rows(newest_events: DataFrame) -> DataFrame:
+    """Payload rows of the keys whose newest event is not a delete."""
+    return payload(newest_events.where(F.col("op") != DELETE_OP))
+
+
 def _buckets(spec: TableSpec) -> tuple[str, int] | None:
     return (spec.primary_key, spec.key_buckets) if spec.key_buckets and not spec.partition_by else None
 

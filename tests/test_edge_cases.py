@@ -21,7 +21,7 @@ from pyspark.sql.types import (
 )
 
 from changefold.operators.merge import SchemaMismatch
-from changefold.plans.replicate import replicate_table
+from changefold.plans.replicate import live_rows, merge_newest_events, replicate_table
 from changefold.plans.spec import TableSpec
 from changefold.sources.replica import read_replica, recover, replica_exists, write_replica
 
@@ -269,3 +269,14 @@ def test_replaying_an_unchanged_log_leaves_every_file_in_place(spark, scratch, l
     before = _files(spec.target_path)
     assert replicate_table(spark, spec, log).mode == "merge"
     assert _files(spec.target_path) == before
+
+
+def test_bucketed_events_keep_the_newer_of_two_runs(spark, scratch):
+    path = f"{scratch}/events"
+    runs = [
+        [ev("c", 5, "A", "new", key=1), ev("d", 5, key=2), ev("c", 1, "A", "c", key=3)],
+        [ev("u", 3, "B", "late", key=1), ev("u", 4, "B", "late", key=2), ev("d", 2, key=3), ev("c", 1, "C", "d", key=4)],
+    ]
+    for events in runs:
+        merge_newest_events(spark, path, spark.createDataFrame(events, envelope(PAYLOAD)), "id", 8)
+    assert sorted(tuple(r) for r in live_rows(read_replica(spark, path)).collect()) == [(1, "A", "new"), (4, "C", "d")]

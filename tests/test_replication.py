@@ -16,6 +16,8 @@ CASES = [
     (rj.replicate_posts, rj.POSTS_STATE_SQL),
     (rj.persons_full_load, rj.PERSONS_STATE_SQL),
     (rj.addresses_incremental, rj.ADDRESSES_INCREMENTAL_SQL),
+    (rj.addresses_last_hour, rj.ADDRESSES_LAST_HOUR_SQL),
+    (rj.posts_by_key_bucket, rj.POSTS_STATE_SQL),
     (rj.persons_two_runs, rj.PERSONS_STATE_SQL),
     (rj.users_rerun, rj.USERS_STATE_SQL),
     (rj.posts_resumed, rj.POSTS_STATE_SQL),
