@@ -106,6 +106,11 @@ def landing_hour() -> Column:
     )
 
 
+def landing_day() -> Column:
+    """Start of the UTC landing day named by the folder columns, as a TIMESTAMP."""
+    return F.make_timestamp(F.col("year"), F.col("month"), F.col("day"), F.lit(0), F.lit(0), F.lit(0), F.lit("UTC"))
+
+
 def landed_before(instant: datetime) -> Column:
     """Rows whose landing hour starts before ``instant`` (UTC).
 

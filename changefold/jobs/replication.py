@@ -11,6 +11,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from changefold.jobs.common import first_batch, second_batch, table, table_path
 from changefold.plans import drills
@@ -193,6 +194,14 @@ def memberships_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_replica(spark, spec.target_path)
 
 
+def users_from_log(spark: SparkSession, path: str, fmt: str, schema: StructType) -> DataFrame:
+    """Replicate a users log stored as ``fmt``, with its schema declared in the table's settings."""
+    target = f"{fresh_folder(spark, 'declared_schema')}/users"
+    spec = TableSpec("users", "id", path, target, fmt, process_delete=True, source_schema=schema)
+    replicate_table(spark, spec)
+    return read_replica(spark, target)
+
+
 def users_delete_always(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users replica with deletes applied after upserts: any delete removes its key for good."""
     root = fresh_folder(spark, "delete_always")

@@ -24,14 +24,14 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from changefold.functions.events import DELETE_OP, EVENT_OPS, UPSERT_OPS, comparable, landing_hour
 from changefold.operators.compact import change_events, current_state, newest_event_per_key, payload
 from changefold.operators.merge import align_columns, apply_changes, merge_upsert
-from changefold.plans.spec import InvalidSpecs, TableSpec, check_specs, validate_specs
+from changefold.plans.spec import InvalidSpecs, TableSpec, check_specs, spec_problems, validate_specs
 from changefold.sources.changelog import read_changelog
 from changefold.sources.replica import (
     BUCKET_COLUMN,
@@ -232,7 +232,7 @@ def _merge(spark: SparkSession, spec: TableSpec, log: DataFrame) -> None:
 
 
 def read_source(spark: SparkSession, spec: TableSpec) -> DataFrame:
-    return read_changelog(spark, spec.source_path, spec.source_format)
+    return read_changelog(spark, spec.source_path, spec.source_format, spec.source_schema)
 
 
 def replicate_table(spark: SparkSession, spec: TableSpec, log: DataFrame | None = None) -> Outcome:
@@ -273,33 +273,34 @@ def incremental_apply(spark: SparkSession, spec: TableSpec, batch: DataFrame) ->
     return Outcome(spec.table_name, "written", "merge", spec.target_path)
 
 
-def replay_by_landing(spark: SparkSession, spec: TableSpec, log: DataFrame, work_folder: str) -> int:
-    """Apply a log to the replica one landing hour at a time, in hour order.
+def replay_by_landing(
+    spark: SparkSession, spec: TableSpec, log: DataFrame, work_folder: str, landing: Column | None = None
+) -> int:
+    """Apply a log to the replica one landing at a time, in time order.
 
-    Each hour is a batch that sees only its own rows: the newest event of the
-    hour decides for each key it touches, whatever earlier hours applied.
-    The per-hour change sets of all hours are computed in one distributed
-    pass (a window per key and hour) and written to ``work_folder`` laid out
-    by hour, so each hourly update reads only its own slice; the replica
-    update itself is one job per hour.  Returns the number of hours applied.
+    ``landing`` is the time that names a row's landing, by default its hour.
+    Each landing is a batch that sees only its own rows: its newest event
+    decides for each key it touches, whatever earlier landings applied.
+    The change sets of all landings are computed in one distributed pass (a
+    window per key and landing) and written to ``work_folder`` laid out by
+    landing, so each update reads only its own slice; the replica update
+    itself is one job per landing.  Returns the number of landings applied.
     """
     ops = EVENT_OPS if spec.process_delete else UPSERT_OPS
-    events = change_events(log, spec.primary_key, ops, spec.version, [landing_hour().alias("landing")])
+    events = change_events(log, spec.primary_key, ops, spec.version, [F.unix_millis(landing_hour() if landing is None else landing).alias("landing_ms")])
     if spec.process_delete and spec.delete_policy == "always":
-        raise ValueError("an hourly replay applies the newest event of each hour; use delete_policy='ordered'")
-    per_hour = newest_event_per_key(events, ["landing"])
-    per_hour.withColumn("landing_ms", F.unix_millis("landing")).drop("landing").write.partitionBy(
-        "landing_ms"
-    ).parquet(work_folder)
-    hours = [r[0] for r in spark.read.parquet(work_folder).select("landing_ms").distinct().orderBy("landing_ms").collect()]
+        raise ValueError("a replay applies the newest event of each landing; use delete_policy='ordered'")
+    per_landing = newest_event_per_key(events, ["landing_ms"])
+    per_landing.hint("rebalance", "landing_ms").write.partitionBy("landing_ms").parquet(work_folder)
+    landings = [r[0] for r in spark.read.parquet(work_folder).select("landing_ms").distinct().orderBy("landing_ms").collect()]
     sliced = spark.read.parquet(work_folder)
-    for hour in hours:
-        batch = sliced.where(F.col("landing_ms") == hour)
+    for at in landings:
+        batch = sliced.where(F.col("landing_ms") == at)
         rows = payload(batch.where(F.col("op") != DELETE_OP))
         apply_change_set(
             spark, spec.target_path, spec.primary_key, batch.select("key"), rows, spec.partition_by, spec.key_buckets
         )
-    return len(hours)
+    return len(landings)
 
 
 _REPORT = StructType(
@@ -333,14 +334,16 @@ def replicate_tables(
 ) -> DataFrame:
     """Replicate every spec in ``run_order`` and report each table's outcome.
 
-    When the declared list is given as ``spec_table`` (with ``source_root``)
-    it is validated first and any problem other than a missing source stops
-    the job before the first write.  Tables run one after another on the
+    The list is validated first, as ``spec_table`` (with ``source_root``) when
+    that is given, and any problem other than a missing source stops the job
+    before the first write.  Tables run one after another on the
     shared session; each is one staged write, so rerunning the job after a
     stop finishes the remaining tables and leaves finished ones as they are.
     """
     if spec_table is not None:
         check_specs(validate_specs(spark, spec_table, source_root))
+    else:
+        check_specs(spec_problems(spark, specs))
     reports = []
     for spec in sorted(specs, key=lambda s: s.run_order):
         outcome = replicate_table(spark, spec)

@@ -13,10 +13,10 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from changefold.functions.events import DEFAULT_VERSION
-from changefold.sources.changelog import CHANGELOG_FORMATS
+from changefold.sources.changelog import CHANGELOG_FORMATS, read_changelog
 from changefold.sources.replica import path_exists
 
 
@@ -30,8 +30,11 @@ class TableSpec:
     ``match_partition`` makes a merge match on key *and* layout value, which
     duplicates a key whose value changed; it exists to reproduce replicas
     built that way and is off by default.  A laid-out replica is merged
-    partition by partition.  ``key_buckets`` lays a replica without a layout column out by that many hash buckets of
-    its key, so merges into a large replica rewrite only touched buckets.
+    partition by partition.  ``key_buckets`` lays a replica without a layout
+    column out by that many hash buckets of its key, so merges into a large
+    replica rewrite only touched buckets.  ``source_schema`` declares the
+    change log's schema: JSON and XML logs then keep their types and absent
+    fields, and Parquet logs are opened without reading every file's footer.
     """
 
     table_name: str
@@ -47,6 +50,7 @@ class TableSpec:
     database_name: str | None = None
     run_order: int = 0
     key_buckets: int = 0
+    source_schema: StructType | None = None
 
 
 def source_location(root: str, source_table: str, source_format: str) -> str:
@@ -87,36 +91,19 @@ def specs_from_table(
     return out
 
 
-_PAYLOAD_FIELDS = StructType(
-    [StructField("source_table", StringType()), StructField("fields", StringType())]
-)
+_CHECKED = "table_name string, primary_key string, partition_by string, source_format string, target_path string, fields array<string>"
 
 
-def validate_specs(spark: SparkSession, specs: DataFrame, source_root: str) -> DataFrame:
-    """One row per problem in the declared list: ``table_name, problem``.
+def _payload_fields(spark: SparkSession, path: str, fmt: str, schema: StructType | None = None) -> list[str] | None:
+    """Field names of a change log's after image; None when there is no log at ``path``."""
+    if fmt not in CHANGELOG_FORMATS or not path_exists(spark, path):
+        return None
+    schema = schema or read_changelog(spark, path, fmt).schema
+    return list(schema["after"].dataType.names) if "after" in schema.names else []
 
-    Problems: ``missing_source`` (no such change table), ``unknown_format``
-    (not parquet, orc, json or xml), ``bad_key`` / ``bad_partition`` (not a
-    field of the source's after image; checked only when the source exists),
-    ``duplicate_name`` (reported by every row sharing a name) and
-    ``empty_path`` (null or blank target).  Names compare exactly.
-
-    Only the schemas of the named change tables are read, from file footers.
-    """
-    names = [r[0] for r in specs.select("source_table").distinct().collect() if r[0] is not None]
-    found = []
-    for name in names:
-        for fmt in CHANGELOG_FORMATS:
-            loc = source_location(source_root, name, fmt)
-            if path_exists(spark, loc):
-                schema = spark.read.format(fmt).load(loc).schema
-                after = schema["after"].dataType if "after" in schema.names else StructType([])
-                found.append((name, ",".join(after.names)))
-                break
-    sources = spark.createDataFrame(found, _PAYLOAD_FIELDS).withColumn("fields", F.split("fields", ","))
 
-    dup = F.count("*").over(Window.partitionBy("table_name"))
-    s = specs.withColumn("__dups", dup).join(sources, "source_table", "left")
+def _problems(specs: DataFrame) -> DataFrame:
+    """``table_name, problem`` of specs that carry the ``fields`` of their source (null: no source)."""
     exists = F.col("fields").isNotNull()
     checks = [
         ("missing_source", ~exists),
@@ -129,13 +116,51 @@ def validate_specs(spark: SparkSession, specs: DataFrame, source_root: str) -> D
         ("duplicate_name", F.col("__dups") > 1),
         ("empty_path", F.col("target_path").isNull() | F.col("target_path").rlike(r"(?U)^\s*$")),
     ]
-    problems = F.array(*[F.when(cond, F.lit(code)) for code, cond in checks])
+    found = F.array(*[F.when(cond, F.lit(code)) for code, cond in checks])
     return (
-        s.select("table_name", F.explode(problems).alias("problem"))
+        specs.withColumn("__dups", F.count("*").over(Window.partitionBy("table_name")))
+        .select("table_name", F.explode(found).alias("problem"))
         .where(F.col("problem").isNotNull())
     )
 
 
+def validate_specs(spark: SparkSession, specs: DataFrame, source_root: str) -> DataFrame:
+    """One row per problem in the declared list: ``table_name, problem``.
+
+    Problems: ``missing_source`` (no such change table), ``unknown_format``
+    (not parquet, orc, json or xml), ``bad_key`` / ``bad_partition`` (not a
+    field of the source's after image; checked only when the source exists),
+    ``duplicate_name`` (reported by every row sharing a name) and
+    ``empty_path`` (null or blank target).  Names compare exactly.
+    """
+    names = [r[0] for r in specs.select("source_table").distinct().collect() if r[0] is not None]
+    found = []
+    for name in names:
+        for fmt in CHANGELOG_FORMATS:
+            fields = _payload_fields(spark, source_location(source_root, name, fmt), fmt)
+            if fields is not None:
+                found.append((name, fields))
+                break
+    sources = spark.createDataFrame(found, "source_table string, fields array<string>")
+    return _problems(specs.join(sources, "source_table", "left"))
+
+
+def spec_problems(spark: SparkSession, specs: Sequence[TableSpec]) -> DataFrame:
+    """The problems of :func:`validate_specs` for a plain list; a source counts only in its declared format."""
+    rows = [
+        (
+            s.table_name,
+            s.primary_key,
+            s.partition_by,
+            s.source_format,
+            s.target_path,
+            _payload_fields(spark, s.source_path, s.source_format, s.source_schema),
+        )
+        for s in specs
+    ]
+    return _problems(spark.createDataFrame(rows, _CHECKED))
+
+
 class InvalidSpecs(ValueError):
     """The declared list has problems that must be fixed before any write."""
 

@@ -20,8 +20,8 @@ stores they are copies, so this gives one-writer safety, not reader
 isolation.
 
 The schema file keeps the replica's exact column order and types, so a
-layout column reads back as written: a text value ``"01"`` stays text, a
-null partition stays null, and an empty replica still has its columns.
+layout column reads back as written: a text value ``"01"`` stays text, null
+and empty text stay apart, and an empty replica still has its columns.
 """
 
 from __future__ import annotations
@@ -32,7 +32,7 @@ from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, LongType, StructField, StructType
+from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 SCHEMA_FILE = "_replica_schema.json"
 
@@ -145,7 +145,8 @@ def read_replica(spark: SparkSession, path: str, keep_layout: bool = False) -> D
         read_schema = StructType(schema.fields + [StructField(BUCKET_COLUMN, IntegerType(), True)])
     df = spark.read.schema(read_schema).option("basePath", path).parquet(path)
     names = read_schema.names if keep_layout else schema.names
-    return df.select(*names)
+    texts = [c for c in layout if read_schema[c].dataType == StringType()]
+    return df.select(*[_original_value(c) if c in texts else c for c in names])
 
 
 def preview(spark: SparkSession, path: str, key: str, n: int = 20) -> DataFrame:
@@ -156,21 +157,23 @@ def preview(spark: SparkSession, path: str, key: str, n: int = 20) -> DataFrame:
 # ------------------------------------------------------------------- writing
 
 
-def _guard_layout(rows: DataFrame, partition_by: str | None) -> DataFrame:
-    """Fail the write, inside the same job, on a layout value that cannot round-trip.
+def _folder_value(rows: DataFrame, column: str) -> DataFrame:
+    """``rows`` with the layout column as its folder names hold it.
 
-    An empty-string folder value reads back as null.  The check is a
-    ``raise_error`` in the projection, so it costs no extra pass over the rows.
+    A folder without a value reads back as null, so empty text is stored as
+    ``_``, and text made of underscores alone gets one more.
     """
-    if partition_by is None:
+    if column not in rows.columns:
+        raise ValueError(f"layout column {column!r} is not a column of the replica")
+    if dict(rows.dtypes)[column] != "string":
         return rows
-    if partition_by not in rows.columns:
-        raise ValueError(f"layout column {partition_by!r} is not a column of the replica")
-    if dict(rows.dtypes)[partition_by] != "string":
-        return rows
-    msg = f"layout column {partition_by} holds an empty string, which cannot round-trip"
-    guarded = F.when(F.col(partition_by) == "", F.raise_error(F.lit(msg))).otherwise(F.col(partition_by))
-    return rows.withColumn(partition_by, guarded)
+    value = F.col(column)
+    return rows.withColumn(column, F.when(value.rlike(r"^_*\z"), F.concat(value, F.lit("_"))).otherwise(value))
+
+
+def _original_value(column: str) -> Column:
+    """The text that :func:`_folder_value` stored; a filter on it still prunes folders."""
+    return F.regexp_replace(column, r"^_(_*)\z", "$1").alias(column)
 
 
 def stage_replica(
@@ -198,9 +201,9 @@ def stage_replica(
         rows = rows.withColumn(BUCKET_COLUMN, key_bucket(key, n))
         partition_by = BUCKET_COLUMN
         meta.update(partition_by=[BUCKET_COLUMN], buckets={"key": key, "n": n})
-    guarded = _guard_layout(rows, partition_by)
-    writer_rows = guarded.hint("rebalance", partition_by) if partition_by else guarded
-    writer = writer_rows.write.mode("errorifexists")
+    if partition_by:
+        rows = _folder_value(rows, partition_by).hint("rebalance", partition_by)
+    writer = rows.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(partition_by)
     writer.parquet(stage)
@@ -313,13 +316,12 @@ def stage_partitions(
     spark = rows.sparkSession
     stage = _sibling(path, "staging", run)
     field = rows.schema[partition_by]
-    guarded = _guard_layout(rows, partition_by)
-    guarded.hint("rebalance", partition_by).write.mode("errorifexists").partitionBy(partition_by).parquet(stage)
+    _folder_value(rows, partition_by).hint("rebalance", partition_by).write.mode("errorifexists").partitionBy(partition_by).parquet(stage)
     # Folder names of every touched value, as Spark names them, from a tiny write of the values alone.
     names = f"{stage}/_touched"
     value_schema = StructType([StructField(field.name, field.dataType, True), StructField("n", LongType(), True)])
     values = spark.createDataFrame([(v, 1) for v in touched_values], value_schema)
-    values.write.partitionBy(partition_by).parquet(names)
+    _folder_value(values, partition_by).write.partitionBy(partition_by).parquet(names)
     prefix = f"{partition_by}="
     staged = _folders(spark, stage, prefix)
     touched = _folders(spark, names, prefix)

@@ -114,12 +114,13 @@ def test_deletes_off_keeps_last_image(spark, scratch):
     assert run_twice(spark, scratch, first, added, process_delete=False) == ([(1, "A", "a")], [(1, "A", "a")])
 
 
-def test_empty_string_partition_is_rejected(spark, scratch):
+def test_layout_keeps_null_and_empty_text_apart(spark, scratch):
     spec = TableSpec("t", "id", f"{scratch}/src", f"{scratch}/replica", partition_by="part", process_delete=True)
-    log = spark.createDataFrame([ev("c", 1, "", "a")], envelope(PAYLOAD))
-    with pytest.raises(Exception, match="empty string"):
-        replicate_table(spark, spec, log)
-    assert not replica_exists(spark, spec.target_path)
+    first = [ev("c", 1, "", "a"), ev("c", 1, None, "b", key=2), ev("c", 1, "_", "c", key=3)]
+    replicate_table(spark, spec, spark.createDataFrame(first, envelope(PAYLOAD)))
+    replicate_table(spark, spec, spark.createDataFrame([ev("u", 2, "", "d", key=3)], envelope(PAYLOAD)))
+    got = sorted(tuple(r) for r in read_replica(spark, spec.target_path).collect())
+    assert got == [(1, "", "a"), (2, None, "b"), (3, "", "d")]
 
 
 def test_added_source_field_is_dropped_and_missing_one_fails(spark, scratch):
