@@ -45,7 +45,7 @@ def joint_payload(tables: Sequence[TopicTable]) -> StructType:
 
 
 def topic_events(messages: DataFrame, tables: Sequence[TopicTable]) -> DataFrame:
-    """Change events of the tables' topics, with ``topic`` and the key as text in both images.
+    """Change events of the tables' topics; both images get a key made of the topic and the row's own key as text.
 
     Deletes are left out for tables that do not process them.
     """
@@ -56,9 +56,11 @@ def topic_events(messages: DataFrame, tables: Sequence[TopicTable]) -> DataFrame
 
     def keyed(image: str) -> Column:
         own = [F.when(F.col("topic") == t.topic, F.col(image)[t.spec.primary_key].cast("string")) for t in tables]
-        return F.col(image).withField(_KEY, F.coalesce(*own)).alias(image)
+        key = F.coalesce(*own)
+        whole = F.when(key.isNotNull(), F.struct("topic", key.alias("key")))
+        return F.col(image).withField(_KEY, whole).alias(image)
 
-    return events.where(counts).select("topic", keyed("before"), keyed("after"), "source", "op", "ts_ms")
+    return events.where(counts).select(keyed("before"), keyed("after"), "source", "op", "ts_ms")
 
 
 def merge_by_topic(tables: Sequence[TopicTable]) -> Callable[[DataFrame, int], None]:
@@ -67,11 +69,11 @@ def merge_by_topic(tables: Sequence[TopicTable]) -> Callable[[DataFrame, int], N
     def apply(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            arrived = {r["topic"] for r in batch.select("topic").distinct().collect()}
+            arrived = {r["topic"] for r in batch.select("key.topic").distinct().collect()}
             for table in tables:
                 if table.topic not in arrived:
                     continue
-                spec, part = table.spec, batch.where(F.col("topic") == table.topic)
+                spec, part = table.spec, batch.where(F.col("key.topic") == table.topic)
                 keys = part.select(F.col("image")[spec.primary_key].alias("key"))
                 rows = part.where(F.col("op") != DELETE_OP).select(*[F.col("image")[f].alias(f) for f in table.payload.names])
                 apply_change_set(
@@ -93,7 +95,7 @@ def replicate_topics(
     change nothing.
     """
     writer = (
-        newest_per_key(topic_events(messages, tables), _KEY, within=["topic"])
+        newest_per_key(topic_events(messages, tables), _KEY)
         .writeStream.outputMode("update")
         .foreachBatch(merge_by_topic(tables))
         .option("checkpointLocation", checkpoint)

@@ -17,6 +17,7 @@ TABLES = (
     "users_changes",
     "posts_changes",
     "change_messages",
+    "register_messages",
     "replication_specs",
 )
 
