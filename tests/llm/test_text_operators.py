@@ -12,6 +12,7 @@ from changefold.llm.binary_fuse import build
 from changefold.llm.decontamination import benchmark_overlaps
 from changefold.llm.exact_dedup import copy_groups, stored_half, without_copies
 from changefold.llm.near_duplicates import near_duplicate_groups
+from changefold.llm.quality import judged_documents
 from changefold.llm.url_filter import judged_urls
 
 DOCS = "doc_id long, text string"
@@ -93,3 +94,17 @@ def test_listed_rules_decide_by_the_longest_fit(spark):
     urls = ["http://EXAMPLE.net/en/1", "http://a.net/x", "http://a.org/fr/", "badnet/", None]
     found = judged_urls(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")).collect()
     assert {r["page_id"]: r["rule"] for r in found} == {0: "example.net/en/", 1: "net/", 2: "org/fr/", 3: None, 4: None}
+
+
+def test_clean_texts_of_a_language_with_few_trusted_ones_stay(spark):
+    # Made-up words for the test: 300 trusted texts of one language, 8 of another.
+    random = np.random.default_rng(5)
+    letters = {"aa": list("abcdefghij"), "bb": list("klmnopqrst")}
+    words = {lang: ["".join(random.choice(x, random.integers(2, 8))) for _ in range(80)] for lang, x in letters.items()}
+    langs = ["aa"] * 300 + ["bb"] * 48
+    rows = [(i, " ".join(random.choice(words[lang], 60)), lang) for i, lang in enumerate(langs)]
+    junk = [(1000 + i, "".join(random.choice(list("0123456789#%&"), 300)), "bb") for i in range(5)]
+    docs = spark.createDataFrame(rows + junk, DOCS + ", lang string")
+    judged = judged_documents(docs, spark.range(308).withColumnRenamed("id", "doc_id")).collect()
+    assert len(judged) == len(rows + junk)
+    assert {r["doc_id"] for r in judged if not r["kept"] and r["lang"] == "bb"} == {i for i, _, _ in junk}
