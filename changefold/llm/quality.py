@@ -206,15 +206,16 @@ def _cuts(good: DataFrame, passing: float) -> DataFrame:
     language's own if that is wider.
     """
     level, rare = F.log("perplexity"), 1 - passing
-    middle, high, top = (F.percentile_approx(level, F.lit(q), F.lit(10_000)) for q in (0.5, 0.9, passing))
+    middle, high = (F.percentile_approx(level, F.lit(q), F.lit(10_000)) for q in (0.5, 0.9))
+    top = F.percentile_approx("perplexity", F.lit(passing), F.lit(10_000))
     # Between the median and the highest tenth, an exponential tail falls to a fifth.
-    figures = [F.count("*").alias("n"), ((high - middle) / F.log(F.lit(5.0))).alias("width"), top.alias("top"), F.max(level).alias("highest")]
+    figures = [F.count("*").alias("n"), ((high - middle) / F.log(F.lit(5.0))).alias("width"), top.alias("top"), F.max("perplexity").alias("highest")]
     each = settled(good.where("lang is not null").groupBy("lang").agg(*figures), "levels")
     enough = F.col("n") * rare >= 1
     common = each.agg(F.coalesce(F.avg(F.when(enough, F.col("width"))), F.avg("width"), F.lit(0.0)).alias("width")).first()["width"]
     margin = F.greatest("width", F.lit(common)) * F.greatest(F.lit(0.0), -F.log((F.col("n") + 1) * rare))
     rows = each.unionByName(good.agg(F.lit(None).cast("string").alias("lang"), *figures))
-    return rows.select("lang", F.exp(F.when(enough, F.col("top")).otherwise(F.col("highest") + margin)).alias("cut"))
+    return rows.select("lang", F.when(enough, F.col("top")).otherwise(F.col("highest") * F.exp(margin)).alias("cut"))
 
 
 def judged_documents(documents: DataFrame, trusted: DataFrame, passing: float = 0.995) -> DataFrame:
@@ -231,14 +232,12 @@ def judged_documents(documents: DataFrame, trusted: DataFrame, passing: float =
     scores = perplexities(documents, train(texts))
     languages = documents.select("doc_id", F.xxhash64("text").alias("text_key"), "lang").distinct()
     scored = settled(scores.join(languages.groupBy("doc_id", "text_key").agg(F.min("lang").alias("lang")), ["doc_id", "text_key"]), "perplexities")
-    cuts = _cuts(scored.join(ids, "doc_id", "left_semi"), passing)
-    own = {r["lang"]: r["cut"] for r in cuts.orderBy("lang").limit(1000).collect()}
-    overall = own.pop(None, None)
-    threshold = F.lit(overall if overall is not None else float("inf"))
-    known = [x for lang, value in own.items() for x in (F.lit(lang), F.lit(value))]
-    if known:
-        threshold = F.coalesce(F.create_map(*known)[F.col("lang")], threshold)
-    return scored.withColumn("threshold", threshold).withColumn("kept", F.col("perplexity") <= F.col("threshold"))
+    cuts = settled(_cuts(scored.join(ids, "doc_id", "left_semi"), passing), "thresholds")
+    overall = cuts.where("lang is null").first()["cut"]
+    own = sized_for_broadcast(cuts.where("lang is not null"))
+    threshold = F.coalesce("cut", F.lit(float("inf") if overall is None else overall))
+    judged = scored.join(own, "lang", "left").select(*scored.columns, threshold.alias("threshold"))
+    return judged.select("doc_id", "text_key", "lang", "perplexity", "threshold", (F.col("perplexity") <= F.col("threshold")).alias("kept"))
 
 
 def trusted_ids(labels: DataFrame) -> DataFrame:

@@ -108,3 +108,10 @@ def test_clean_texts_of_a_language_with_few_trusted_ones_stay(spark):
     judged = judged_documents(docs, spark.range(308).withColumnRenamed("id", "doc_id")).collect()
     assert len(judged) == len(rows + junk)
     assert {r["doc_id"] for r in judged if not r["kept"] and r["lang"] == "bb"} == {i for i, _, _ in junk}
+
+
+def test_every_language_has_its_own_threshold(spark):
+    # Made-up language names and texts for the test: one trusted text each.
+    rows = [(i, f"{i % 7} " * (1 + i % 5) + str(i), f"l{i:04}") for i in range(1100)]
+    judged = judged_documents(spark.createDataFrame(rows, DOCS + ", lang string"), spark.range(1100).withColumnRenamed("id", "doc_id"))
+    assert judged.where("threshold = perplexity and kept").count() == 1100
