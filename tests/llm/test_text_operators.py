@@ -71,6 +71,16 @@ def test_benchmark_windows_are_found_with_their_places(spark):
     assert docs[0][1][start:end].startswith("ONE - TWO") and docs[0][1][start:end].endswith("ELEVEN")
 
 
+def test_a_benchmark_in_many_parts_gives_the_same_overlaps(spark):
+    random = np.random.default_rng(9)
+    items = [(i, " ".join(map(str, random.choice(50, 14)))) for i in range(12)]
+    docs = [(i % 20, f"é {items[i % 12][1]} - {items[i % 7][1][:25]} x {items[i % 5][1]}") for i in range(30)] + [(40, None), (41, "none")]
+    tables = spark.createDataFrame(docs, DOCS), spark.createDataFrame(items, "item_id long, text string")
+    whole, split = (sorted(map(tuple, benchmark_overlaps(*tables, **size).collect())) for size in ({}, {"part_bytes": 500}))
+    assert len(whole) == 32 and sum(r[2] > 0 for r in whole) == 30
+    assert split == whole
+
+
 def test_chunked_encoding_equals_whole_encoding(spark):
     ranks = byte_bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], byte_bpe.RANK_FILE))
     bpe = byte_bpe.ByteBpe(spark, ranks)
