@@ -23,14 +23,16 @@ import hashlib
 import json
 import os
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
-from tokenizers import Tokenizer
 
+from changefold.llm.byte_bpe import PATTERN
 from changefold.llm.common import in_slices, settled, table
 from changefold.llm.vocabularies import spelled_bytes
 
@@ -38,52 +40,58 @@ BYTE_LEVEL_FILE = "byte_bpe_50k.json"
 PIECE_FILE = "piece_bpe_32k.model"
 # A link is one number: the first tokenizer's id above these bits, the second's in them.
 _BITS = 32
+_DIGITS = [str(i) for i in range(1 << 17)]
 
 
-def common_ends(a: list[int], b: list[int]) -> tuple[list[int], list[int]]:
-    """The indexes at which two rising lists with the same last value hold a common value."""
-    in_a, in_b = [], []
+def common_ends(a: list[int], b: list[int]) -> list[tuple[int, int, int]]:
+    """Where two rising lists with the same last value hold common values, as ``(i, j, n)``.
+
+    Each entry stands for ``n`` neighbours in both: ``a[i : i + n] == b[j : j + n]``.
+    """
+    found = []
     i = j = 0
     while i < len(a):
-        step = 1
+        x, y = a[i], b[j]
+        while x != y:  # an irregular group: on to its end, which sets the shift
+            if x < y:
+                i += 1
+                x = a[i]
+            else:
+                j += 1
+                y = b[j]
+        at_i, at_j, step = i, j, 2
+        i, j = i + 1, j + 1
         while (run := a[i : i + step]) and run == b[j : j + step]:
-            in_a += range(i, i + len(run))
-            in_b += range(j, j + len(run))
             i, j, step = i + len(run), j + len(run), step * 2
         while step > 1:  # what is left of the stretch is shorter than the step that failed
             step //= 2
-            if (run := a[i : i + step]) and run == b[j : j + step]:
-                in_a += range(i, i + len(run))
-                in_b += range(j, j + len(run))
+            if (run := a[i : i + step]) == b[j : j + step]:
                 i, j = i + len(run), j + len(run)
-        if i < len(a):
-            while a[i] != b[j]:
-                if a[i] < b[j]:
-                    i += 1
-                else:
-                    j += 1
-            in_a.append(i)
-            in_b.append(j)
-            i, j = i + 1, j + 1
-    return in_a, in_b
-
-
-def described_groups(a: list[int], b: list[int], in_a: list[int], in_b: list[int]) -> str:
+        found.append((at_i, at_j, i - at_i))
+    return found
+
+
+def described_groups(a: list[int], b: list[int], ends: list[tuple[int, int, int]]) -> str:
     """The groups as ``a1,a2|b1;a3|b2,b3``: ids of both tokenizers, group by group."""
-    text_a, text_b = list(map(str, a)), list(map(str, b))
-    groups, i, j = [], 0, 0
-    for last_a, last_b in zip(in_a, in_b):
-        if last_a == i and last_b == j:
-            groups.append(f"{text_a[i]}|{text_b[j]}")
-        else:
-            groups.append(f"{','.join(text_a[i : last_a + 1])}|{','.join(text_b[j : last_b + 1])}")
-        i, j = last_a + 1, last_b + 1
+    text_a, text_b = (list(map(_DIGITS.__getitem__, ids)) for ids in (a, b))
+    groups, before_a, before_b = [], 0, 0
+    for i, j, n in ends:
+        groups.append(f"{','.join(text_a[before_a : i + 1])}|{','.join(text_b[before_b : j + 1])}")
+        before_a, before_b = i + n, j + n
+        groups += map("|".join, zip(text_a[i + 1 : before_a], text_b[j + 1 : before_b]))
     return ";".join(groups)
 
 
+def linked(a: list[int], b: list[int], ends: list[tuple[int, int, int]]) -> np.ndarray:
+    """One link per common end: the id in ``a`` above ``_BITS`` bits, the one in ``b`` in them."""
+    i, j, n = np.array(ends, np.int64).reshape(-1, 3).T
+    steps = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
+    return (np.array(a, np.int64)[np.repeat(i, n) + steps] << _BITS) + np.array(b, np.int64)[np.repeat(j, n) + steps]
+
+
 def _ends(ids: list[int], spelling: list[bytes]) -> tuple[bytes, list[int]]:
-    parts = [spelling[i] for i in ids]
-    return b"".join(parts), np.cumsum([len(x) for x in parts]).tolist()
+    parts = list(map(spelling.__getitem__, ids))
+    return b"".join(parts), list(accumulate(map(len, parts)))
 
 
 class TokenAligner:
@@ -94,14 +102,15 @@ class TokenAligner:
     """
 
     def __init__(self, byte_level: str, pieces: bytes) -> None:
-        self._a = Tokenizer.from_str(byte_level)
-        self._a.encode_special_tokens = True
+        vocabulary = json.loads(byte_level)
+        special = {x["content"] for x in vocabulary["added_tokens"]}
+        ranks = {spelled_bytes(x): i for x, i in vocabulary["model"]["vocab"].items() if x not in special}
+        # Entries are numbered in the order of their merges, so the ids are the ranks.
+        self._a = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
         self._b = SentencePieceProcessor(model_proto=pieces)
-        entries = sorted((i, x) for x, i in json.loads(byte_level)["model"]["vocab"].items())
-        self._bytes_a = [b""] * (entries[-1][0] + 1)
-        for i, entry in entries:
-            # A special token's entry is never used, and may have letters of its own.
-            self._bytes_a[i] = b"" if self._a.get_added_tokens_decoder().get(i) else spelled_bytes(entry)
+        self._bytes_a = [b""] * (max(ranks.values()) + 1)
+        for entry, i in ranks.items():
+            self._bytes_a[i] = entry
         self._bytes_b = [self._piece_bytes(i) for i in range(self._b.get_piece_size())]
 
     def _piece_bytes(self, i: int) -> bytes:
@@ -109,18 +118,18 @@ class TokenAligner:
             return bytes([int(self._b.id_to_piece(i)[1:-1], 16)])
         return self._b.id_to_piece(i).replace("\u2581", " ").encode()
 
-    def align(self, text: str | None) -> tuple[list[int], list[int], list[int], list[int]]:
-        """Ids of both tokenizers, and the indexes in each at which groups end.
+    def align(self, text: str | None) -> tuple[list[int], list[int], list[tuple[int, int, int]]]:
+        """Ids of both tokenizers, and their common ends by index.
 
         All are empty for null and empty texts and for those that a tokenizer
         does not give back byte by byte.
         """
         if text:
-            a, b = self._a.encode(f" {text}", add_special_tokens=False).ids, self._b.encode(text)
+            a, b = self._a.encode_ordinary(f" {text}"), self._b.encode(text)
             (bytes_a, ends_a), (bytes_b, ends_b) = _ends(a, self._bytes_a), _ends(b, self._bytes_b)
             if bytes_a == bytes_b == f" {text}".encode():
-                return a, b, *common_ends(ends_a, ends_b)
-        return [], [], [], []
+                return a, b, common_ends(ends_a, ends_b)
+        return [], [], []
 
 
 _GROUPED = "row_key {key}, n_a long, n_b long, n_groups long, groups_sha256 string, links array<long>, times array<int>"
@@ -139,11 +148,10 @@ def aligned_tokens(documents: DataFrame, byte_level: str, pieces: bytes, key: st
         aligner = TokenAligner(*files.value)
 
         def row(text: str | None) -> dict:
-            a, b, in_a, in_b = aligner.align(text)
-            linked = (np.array(a, np.int64)[in_a] << _BITS) + np.array(b, np.int64)[in_b] if a else np.zeros(0, np.int64)
-            links, times = np.unique(linked, return_counts=True)
-            digest = hashlib.sha256(described_groups(a, b, in_a, in_b).encode()).hexdigest() if a else ""
-            return {"n_a": len(a), "n_b": len(b), "n_groups": len(in_a), "groups_sha256": digest, "links": links, "times": times}
+            a, b, ends = aligner.align(text)
+            links, times = np.unique(linked(a, b, ends), return_counts=True)
+            digest = hashlib.sha256(described_groups(a, b, ends).encode()).hexdigest() if a else ""
+            return {"n_a": len(a), "n_b": len(b), "n_groups": sum(n for _, _, n in ends), "groups_sha256": digest, "links": links, "times": times}
 
         def each(batch: pa.RecordBatch) -> pa.RecordBatch:
             rows = [row(x.as_py()) for x in batch.column(1)]

@@ -67,9 +67,10 @@ def test_common_ends_equal_the_intersection():
     for _ in range(300):
         last = int(random.integers(1, 60))
         a, b = (sorted({last, *random.integers(1, last + 1, random.integers(0, 60)).tolist()}) for _ in range(2))
-        in_a, in_b = token_alignment.common_ends(a, b)
+        runs = token_alignment.common_ends(a, b)
         both = sorted(set(a) & set(b))
-        assert [a[i] for i in in_a] == both and [b[i] for i in in_b] == both
+        assert [x for i, _, n in runs for x in a[i : i + n]] == both
+        assert [x for _, j, n in runs for x in b[j : j + n]] == both
 
 
 def _plain_alignment(text: str | None, a_library: Tokenizer, b_library) -> tuple[int, int, list[tuple[list[int], list[int]]]]:
