@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from changefold.jobs.common import first_batch, second_batch, table, table_path
-from changefold.plans import drills
+from changefold.plans.landings import DAILY, merge_new_landings, merge_record, withdraw_landings
 from changefold.plans.replicate import (
     full_load,
     incremental_apply,
@@ -126,6 +126,24 @@ def posts_by_key_bucket(spark: SparkSession, data_dir: str, buckets: int = 16) -
     return live_rows(read_replica(spark, path))
 
 
+def posts_merge_record(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge posts one landing day at a time, run again over the same log, and return the record of the merges."""
+    path = f"{fresh_folder(spark, 'merge_history')}/posts"
+    log = table(spark, data_dir, "posts_changes")
+    merge_new_landings(spark, path, log)
+    merge_new_landings(spark, path, log)
+    return merge_record(spark, path, log.select(*DAILY).schema)
+
+
+def addresses_without_march_5(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build addresses by country from the whole log, then withdraw everything that landed on 5 March."""
+    spec = _spec(data_dir, "addresses_changes", fresh_folder(spark, "withdraw"), partition_by="country", process_delete=True)
+    log = table(spark, data_dir, "addresses_changes")
+    full_load(spark, spec, log)
+    withdraw_landings(spark, spec, log, F.expr("year = 2026 and month = 3 and day = 5"))
+    return read_replica(spark, spec.target_path)
+
+
 def persons_two_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run 1 sees the first landings and creates the replica; run 2 reads the whole log and merges."""
     root = fresh_folder(spark, "replicate_table")
@@ -147,17 +165,6 @@ def users_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_replica(spark, spec.target_path)
 
 
-def posts_resumed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run 1 loads the first landings; run 2 stops mid-replace; run 3 restores and completes."""
-    root = fresh_folder(spark, "resume")
-    spec = _spec(data_dir, "posts_changes", root, process_delete=True)
-    log = table(spark, data_dir, "posts_changes")
-    replicate_table(spark, spec, first_batch(log))
-    drills.stop_while_replacing(spark, spec)
-    replicate_table(spark, spec)
-    return read_replica(spark, spec.target_path)
-
-
 def declared_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replicate every declared table in list order and report each one's outcome."""
     spec_table = table(spark, data_dir, "replication_specs")
@@ -165,18 +172,6 @@ def declared_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return replicate_tables(spark, specs, spec_table, data_dir)
 
 
-def declared_tables_resumed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stop the declared-list job while it writes the fourth table, then run the whole list again."""
-    spec_table = table(spark, data_dir, "replication_specs")
-    specs = specs_from_table(spec_table, data_dir, fresh_folder(spark, "replicate_tables_resume"))
-    ordered = sorted(specs, key=lambda s: s.run_order)
-    for spec in ordered[:3]:
-        replicate_table(spark, spec)
-    if len(ordered) > 3:
-        drills.stop_after_staging(spark, ordered[3])
-    return replicate_tables(spark, specs, spec_table, data_dir)
-
-
 def declared_list_problems(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every problem of the declared table list, checked before any replication."""
     return validate_specs(spark, table(spark, data_dir, "replication_specs"), data_dir)
@@ -189,7 +184,7 @@ def memberships_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     deletes on), as an hourly scheduled run would apply it.
     """
     root = fresh_folder(spark, "hourly_replay")
-    spec = _spec(data_dir, "persons_companies_changes", root, process_delete=True)
+    spec = _spec(data_dir, "persons_companies_changes", root, process_delete=True, key_buckets=8)
     replay_by_landing(spark, spec, table(spark, data_dir, "persons_companies_changes"), f"{root}/per_hour")
     return read_replica(spark, spec.target_path)
 
@@ -287,6 +282,35 @@ UNION ALL
 SELECT * FROM t WHERE NOT EXISTS (SELECT 1 FROM u WHERE u.id = t.id AND u.country = t.country)
 """
 
+ADDRESSES_WITHOUT_MARCH_5_SQL = _state_sql("addresses_changes", True, "NOT (year = 2026 AND month = 3 AND day = 5)")
+
+POSTS_MERGE_RECORD_SQL = """
+WITH e AS (
+  SELECT CASE WHEN op = 'd' THEN before.id ELSE after.id END AS k, op, ts_ms, source.lsn AS lsn, after,
+         year * 10000 + month * 100 + day AS d
+  FROM posts_changes WHERE op IN ('r', 'c', 'u', 'd')),
+days AS (
+  SELECT *, lag(d) OVER (ORDER BY d) AS before FROM (
+    SELECT DISTINCT year, month, day, year * 10000 + month * 100 + day AS d FROM posts_changes)),
+live AS (
+  SELECT * FROM (
+    SELECT days.d, k, op, after FROM days JOIN e ON e.d <= days.d AND k IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY days.d, k ORDER BY ts_ms DESC NULLS LAST, lsn DESC NULLS LAST) = 1)
+  WHERE op <> 'd'),
+steps AS (
+  SELECT days.d, n.k AS new_k, o.k AS old_k, n.after IS DISTINCT FROM o.after AS differs
+  FROM days JOIN live n ON n.d = days.d LEFT JOIN live o ON o.d = days.before AND o.k = n.k
+  UNION ALL
+  SELECT days.d, NULL, o.k, true FROM days JOIN live o ON o.d = days.before
+  WHERE NOT EXISTS (SELECT 1 FROM live n WHERE n.d = days.d AND n.k = o.k))
+SELECT year, month, day, (SELECT count(*) FROM e WHERE e.d = days.d AND k IS NOT NULL) AS events,
+       count(*) FILTER (WHERE new_k IS NOT NULL AND old_k IS NULL) AS inserted,
+       count(*) FILTER (WHERE new_k IS NOT NULL AND old_k IS NOT NULL AND differs) AS updated,
+       count(*) FILTER (WHERE new_k IS NULL AND old_k IS NOT NULL) AS deleted,
+       count(new_k) AS replica_rows
+FROM days LEFT JOIN steps USING (d) GROUP BY year, month, day, days.d
+"""
+
 MEMBERSHIPS_HOURLY_SQL = """
 SELECT after.* FROM (
   SELECT CASE WHEN op = 'd' THEN before.id ELSE after.id END AS k, op, ts_ms, source.lsn AS lsn, after,

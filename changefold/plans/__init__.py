@@ -1 +1 @@
-"""Replication jobs, table specs and recovery drills."""
+"""Replication jobs and table specs."""

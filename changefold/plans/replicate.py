@@ -21,8 +21,10 @@ Streaming replication (:mod:`changefold.streaming.replicate`) keeps versions.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
+from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,15 +37,20 @@ from changefold.plans.spec import InvalidSpecs, TableSpec, check_specs, spec_pro
 from changefold.sources.changelog import read_changelog
 from changefold.sources.replica import (
     BUCKET_COLUMN,
+    distinct_partitions,
+    in_partitions,
     key_bucket,
+    partition_folders,
     path_exists,
     read_replica,
+    read_text,
     recover,
     replace_partitions,
     replica_buckets,
     replica_exists,
     replica_schema,
     write_replica,
+    write_text,
 )
 
 
@@ -123,32 +130,27 @@ def row_changes(target: DataFrame, keys: DataFrame, rows: DataFrame, key: str) -
     return new.join(old, "key", "full_outer").where(~same)
 
 
-def touched_partition_rows(target: DataFrame, changes: DataFrame, key: str, column: str) -> tuple[list, DataFrame]:
-    """The layout values that ``changes`` touch and the complete new rows of those partitions.
+def near_partitions(target: DataFrame, keys: DataFrame, key: str, columns: Sequence[str], buckets: int = 0) -> Column:
+    """Selects the partitions of a replica that may hold any of ``keys``; a filter on it prunes the others.
 
-    Only layout values (never rows) reach the driver.
+    Key buckets follow from the keys alone.  Without them a first pass over
+    the replica reads only its key and layout column.  Only layout values
+    reach the driver.
     """
-    before, after = (changes.where(F.col(side).isNotNull()).select(f"{side}.*") for side in ("old", "new"))
-    values = [r[0] for r in before.select(column).unionByName(after.select(column)).distinct().collect()]
-    present = [v for v in values if v is not None]
-    cond = F.col(column).isin(*present) if present else F.lit(False)
-    if len(present) < len(values):
-        cond = cond | F.col(column).isNull()
-    return values, apply_changes(target.where(cond), changes.select("key"), after, key)
+    typed = keys.select(F.col("key").cast(target.schema[key].dataType).alias("key"))
+    if buckets:
+        return F.col(BUCKET_COLUMN).isin(*_buckets_of(typed, buckets))
+    held = target.select(F.col(key).alias("key"), *columns).join(typed, "key", "left_semi").select(*columns)
+    return in_partitions(columns, [tuple(r) for r in held.distinct().collect()])
 
 
-def _with_buckets(
-    spark: SparkSession, target_path: str, key: str, buckets: int, keys: DataFrame, rows: DataFrame
-) -> tuple[DataFrame, DataFrame]:
-    """The replica's rows in the buckets that ``keys`` may touch, and ``rows``, both with their bucket.
+def _buckets_of(keys: DataFrame, buckets: int) -> list[int]:
+    return [r[0] for r in keys.select(key_bucket("key", buckets)).distinct().collect()]
 
-    The buckets come from the keys alone; other bucket folders are not read.
-    """
-    schema, _ = replica_schema(spark, target_path)
-    typed = keys.select(F.col("key").cast(schema[key].dataType).alias("key"))
-    near = [r[0] for r in typed.select(key_bucket("key", buckets)).distinct().collect()]
-    target = read_replica(spark, target_path, keep_layout=True).where(F.col(BUCKET_COLUMN).isin(*near))
-    return target, align_columns(rows, schema).withColumn(BUCKET_COLUMN, key_bucket(key, buckets))
+
+def bucketed(rows: DataFrame, key: str, buckets: int) -> DataFrame:
+    """``rows`` with their key bucket, if there are buckets."""
+    return rows.withColumn(BUCKET_COLUMN, key_bucket(key, buckets)) if buckets else rows
 
 
 def apply_change_set(
@@ -159,39 +161,56 @@ def apply_change_set(
     rows: DataFrame,
     partition_by: str | None = None,
     key_buckets: int = 0,
+    compare: bool = True,
 ) -> str:
     """Fold a change set (changed ``keys`` and the ``rows`` they now hold) into a replica.
 
-    Creates the replica when there is none (laid out by ``partition_by``, or
-    by ``key_buckets`` hash buckets of the key when that is set and there is
-    no layout column).  A laid-out replica has only the partitions or buckets
-    in which a row changes merged and swapped in; one without a layout is
-    rewritten whole.  Returns ``load``, ``partitions``, ``buckets`` or
-    ``rewrite``.
+    Creates the replica when there is none, laid out by ``partition_by``, by
+    ``key_buckets`` hash buckets of the key, or by both.  In a laid-out replica
+    the partitions that may hold a changed key are read, and those in which a
+    row changes are merged and swapped in; one without a layout is rewritten
+    whole.  With ``compare`` off, a replica with key buckets has all buckets
+    of the keys rewritten without a look at what they hold: fewer and shorter
+    jobs, for callers whose keys have nearly all changed.  Returns ``load``,
+    ``partitions`` or ``rewrite``.
     """
     recover(spark, target_path)
     if not replica_exists(spark, target_path):
-        write_replica(rows, target_path, partition_by, (key, key_buckets) if key_buckets else None)
+        write_replica(rows, target_path, partition_by, (key, key_buckets) if key_buckets else None, key)
         return "load"
-    _, layout = replica_schema(spark, target_path)
-    stored_buckets = replica_buckets(spark, target_path)
-    target = read_replica(spark, target_path)
-    if stored_buckets:
-        column = BUCKET_COLUMN
-        target, rows = _with_buckets(spark, target_path, key, stored_buckets[1], keys, rows)
-    elif partition_by and layout == [partition_by]:
-        column = partition_by
-    else:
-        write_replica(apply_changes(target, keys, rows, key), target_path, partition_by)
+    schema, columns = replica_schema(spark, target_path)
+    if not columns or (partition_by and partition_by not in columns):
+        write_replica(apply_changes(read_replica(spark, target_path), keys, rows, key), target_path, partition_by, key=key)
         return "rewrite"
-    changes = row_changes(target, keys, rows, key).persist()
+    buckets = (replica_buckets(spark, target_path) or (key, 0))[1]
+    target = read_replica(spark, target_path, keep_layout=True)
+    if buckets and not compare:
+        near = set(_buckets_of(keys.select(F.col("key").cast(schema[key].dataType).alias("key")), buckets))
+        held = target.where(F.col(BUCKET_COLUMN).isin(*near))
+        folders = [f for f in partition_folders(spark, target_path, columns) if int(f.rpartition("=")[2]) in near]
+        replace_partitions(spark, apply_changes(held, keys, bucketed(rows, key, buckets), key), target_path, columns, folders, key)
+        return "partitions"
+    near = near_partitions(target, keys, key, columns, buckets)
+    changes = row_changes(target.where(near), keys, bucketed(align_columns(rows, schema), key, buckets), key).persist()
     try:
-        values, merged = touched_partition_rows(target, changes, key, column)
-        if values:
-            replace_partitions(merged, target_path, column, values)
+        swap_changes(target, changes, target_path, key, columns)
     finally:
         changes.unpersist()
-    return "buckets" if stored_buckets else "partitions"
+    return "partitions"
+
+
+def swap_changes(
+    target: DataFrame, changes: DataFrame, path: str, key: str, columns: Sequence[str], notes: dict[str, str] | None = None
+) -> None:
+    """Rewrite the partitions of a replica in which ``changes`` (as :func:`row_changes` gives them) change a row.
+
+    Only these partitions are read whole.  ``notes`` are files written together with the swap.
+    """
+    before, after = (changes.where(F.col(side).isNotNull()).select(f"{side}.*") for side in ("old", "new"))
+    values, folders = distinct_partitions(before.select(*columns).unionByName(after.select(*columns)), columns)
+    if values or notes:
+        merged = apply_changes(target.where(in_partitions(columns, values)), changes.select("key"), after, key) if values else None
+        replace_partitions(target.sparkSession, merged, path, columns, folders, key, notes)
 
 
 def merge_newest_events(spark: SparkSession, path: str, log: DataFrame, key: str, buckets: int) -> None:
@@ -205,19 +224,24 @@ def merge_newest_events(spark: SparkSession, path: str, log: DataFrame, key: str
     recover(spark, path)
     newest = newest_event_per_key(change_events(log, key))
     if replica_exists(spark, path):
-        known, _ = _with_buckets(spark, path, "key", replica_buckets(spark, path)[1], newest, newest)
-        known = known.drop(BUCKET_COLUMN).join(newest.select("key"), "key", "left_semi")
-        newest = newest_event_per_key(known.unionByName(newest))
+        stored = read_replica(spark, path, keep_layout=True)
+        near = stored.where(near_partitions(stored, newest, "key", [BUCKET_COLUMN], replica_buckets(spark, path)[1]))
+        newest = newest_event_per_key(known_events(near, newest).unionByName(newest))
     apply_change_set(spark, path, "key", newest.select("key"), newest, key_buckets=buckets)
 
 
+def known_events(stored: DataFrame, newest: DataFrame) -> DataFrame:
+    """The stored newest events of the keys in ``newest``."""
+    return stored.drop(BUCKET_COLUMN).join(newest.select("key"), "key", "left_semi")
+
+
 def live_rows(newest_events: DataFrame) -> DataFrame:
     """Payload rows of the keys whose newest event is not a delete."""
     return payload(newest_events.where(F.col("op") != DELETE_OP))
 
 
 def _buckets(spec: TableSpec) -> tuple[str, int] | None:
-    return (spec.primary_key, spec.key_buckets) if spec.key_buckets and not spec.partition_by else None
+    return (spec.primary_key, spec.key_buckets) if spec.key_buckets else None
 
 
 def _merge(spark: SparkSession, spec: TableSpec, log: DataFrame) -> None:
@@ -251,7 +275,7 @@ def replicate_table(spark: SparkSession, spec: TableSpec, log: DataFrame | None
         log = read_source(spark, spec)
     recover(spark, spec.target_path)
     if not replica_exists(spark, spec.target_path):
-        write_replica(load_rows(log, spec), spec.target_path, spec.partition_by, _buckets(spec))
+        write_replica(load_rows(log, spec), spec.target_path, spec.partition_by, _buckets(spec), spec.primary_key)
         return Outcome(spec.table_name, "written", "load", spec.target_path)
     _merge(spark, spec, log)
     return Outcome(spec.table_name, "written", "merge", spec.target_path)
@@ -260,7 +284,7 @@ def replicate_table(spark: SparkSession, spec: TableSpec, log: DataFrame | None
 def full_load(spark: SparkSession, spec: TableSpec, log: DataFrame | None = None) -> Outcome:
     """Build a new replica from a whole log, deletes applied before it becomes visible."""
     log = read_source(spark, spec) if log is None else log
-    write_replica(load_rows(log, spec), spec.target_path, spec.partition_by, _buckets(spec))
+    write_replica(load_rows(log, spec), spec.target_path, spec.partition_by, _buckets(spec), spec.primary_key)
     return Outcome(spec.table_name, "written", "load", spec.target_path)
 
 
@@ -331,14 +355,17 @@ def replicate_tables(
     specs: Sequence[TableSpec],
     spec_table: DataFrame | None = None,
     source_root: str | None = None,
+    run_record: str | None = None,
 ) -> DataFrame:
     """Replicate every spec in ``run_order`` and report each table's outcome.
 
     The list is validated first, as ``spec_table`` (with ``source_root``) when
     that is given, and any problem other than a missing source stops the job
     before the first write.  Tables run one after another on the
-    shared session; each is one staged write, so rerunning the job after a
-    stop finishes the remaining tables and leaves finished ones as they are.
+    shared session, each with one staged write.  ``run_record`` is a folder of
+    this run's own, in which every finished table is noted: when a stopped run
+    is started again with the same folder, it goes on with the table that was
+    not finished and neither reads nor merges the logs of the others.
     """
     if spec_table is not None:
         check_specs(validate_specs(spark, spec_table, source_root))
@@ -346,7 +373,13 @@ def replicate_tables(
         check_specs(spec_problems(spark, specs))
     reports = []
     for spec in sorted(specs, key=lambda s: s.run_order):
-        outcome = replicate_table(spark, spec)
+        note = f"{run_record}/{quote(spec.table_name, safe='')}.json"
+        if run_record and path_exists(spark, note):
+            outcome = Outcome(**json.loads(read_text(spark, note)))
+        else:
+            outcome = replicate_table(spark, spec)
+            if run_record:
+                write_text(spark, note, json.dumps(asdict(outcome)))
         reports.append(replica_summary(spark, outcome, spec.primary_key))
     out = reports[0]
     for r in reports[1:]:

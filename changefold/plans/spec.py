@@ -30,9 +30,9 @@ class TableSpec:
     ``match_partition`` makes a merge match on key *and* layout value, which
     duplicates a key whose value changed; it exists to reproduce replicas
     built that way and is off by default.  A laid-out replica is merged
-    partition by partition.  ``key_buckets`` lays a replica without a layout
-    column out by that many hash buckets of its key, so merges into a large
-    replica rewrite only touched buckets.  ``source_schema`` declares the
+    partition by partition.  ``key_buckets`` lays a replica out by that many
+    hash buckets of its key (inside each layout value, if there is a layout
+    column), so merges into a large replica rewrite only touched buckets.  ``source_schema`` declares the
     change log's schema: JSON and XML logs then keep their types and absent
     fields, and Parquet logs are opened without reading every file's footer.
     """

@@ -28,11 +28,12 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Sequence
 from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import DataType, IntegerType, StringType, StructField, StructType
 
 SCHEMA_FILE = "_replica_schema.json"
 
@@ -71,7 +72,7 @@ def _rename(spark: SparkSession, src: str, dst: str) -> None:
         raise OSError(f"could not rename {src} to {dst}")
 
 
-def _write_text(spark: SparkSession, path: str, text: str) -> None:
+def write_text(spark: SparkSession, path: str, text: str) -> None:
     fs, p = _fs(spark, path)
     out = fs.create(p, True)
     try:
@@ -80,7 +81,7 @@ def _write_text(spark: SparkSession, path: str, text: str) -> None:
         out.close()
 
 
-def _read_text(spark: SparkSession, path: str) -> str:
+def read_text(spark: SparkSession, path: str) -> str:
     fs, p = _fs(spark, path)
     stream = fs.open(p)
     try:
@@ -121,13 +122,13 @@ def replica_exists(spark: SparkSession, path: str) -> bool:
 
 def replica_schema(spark: SparkSession, path: str) -> tuple[StructType, list[str]]:
     """The stored schema and layout columns of a replica."""
-    meta = json.loads(_read_text(spark, f"{path.rstrip('/')}/{SCHEMA_FILE}"))
+    meta = json.loads(read_text(spark, f"{path.rstrip('/')}/{SCHEMA_FILE}"))
     return StructType.fromJson(meta["schema"]), list(meta.get("partition_by", []))
 
 
 def replica_buckets(spark: SparkSession, path: str) -> tuple[str, int] | None:
     """``(key, buckets)`` of a replica laid out by key bucket, else None."""
-    meta = json.loads(_read_text(spark, f"{path.rstrip('/')}/{SCHEMA_FILE}"))
+    meta = json.loads(read_text(spark, f"{path.rstrip('/')}/{SCHEMA_FILE}"))
     b = meta.get("buckets")
     return (b["key"], int(b["n"])) if b else None
 
@@ -141,7 +142,7 @@ def read_replica(spark: SparkSession, path: str, keep_layout: bool = False) -> D
     """
     schema, layout = replica_schema(spark, path)
     read_schema = schema
-    if layout == [BUCKET_COLUMN]:
+    if BUCKET_COLUMN in layout:
         read_schema = StructType(schema.fields + [StructField(BUCKET_COLUMN, IntegerType(), True)])
     df = spark.read.schema(read_schema).option("basePath", path).parquet(path)
     names = read_schema.names if keep_layout else schema.names
@@ -157,57 +158,115 @@ def preview(spark: SparkSession, path: str, key: str, n: int = 20) -> DataFrame:
 # ------------------------------------------------------------------- writing
 
 
-def _folder_value(rows: DataFrame, column: str) -> DataFrame:
-    """``rows`` with the layout column as its folder names hold it.
+def _folder_text(column: str, data_type: DataType) -> Column:
+    """A layout value as its folder name holds it, before escaping.
 
     A folder without a value reads back as null, so empty text is stored as
     ``_``, and text made of underscores alone gets one more.
     """
-    if column not in rows.columns:
-        raise ValueError(f"layout column {column!r} is not a column of the replica")
-    if dict(rows.dtypes)[column] != "string":
-        return rows
     value = F.col(column)
-    return rows.withColumn(column, F.when(value.rlike(r"^_*\z"), F.concat(value, F.lit("_"))).otherwise(value))
+    if data_type != StringType():
+        return value.cast("string")
+    return F.when(value.rlike(r"^_*\z"), F.concat(value, F.lit("_"))).otherwise(value)
+
+
+def _folder_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """``rows`` with the text of its layout columns as their folder names hold it."""
+    for column in columns:
+        if column not in rows.columns:
+            raise ValueError(f"layout column {column!r} is not a column of the replica")
+        if rows.schema[column].dataType == StringType():
+            rows = rows.withColumn(column, _folder_text(column, StringType()))
+    return rows
+
+
+# What a folder name holds as %XX, and how it spells null: the format of partitioned Parquet tables.
+_ESCAPED = frozenset("\"#%'*/:=?\\{[]^\x7f") | frozenset(map(chr, range(1, 32)))
+_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+
+
+def folder_of(columns: Sequence[str], texts: Sequence[str | None]) -> str:
+    """The folder, relative to the replica, of the rows with these layout values (given as folder text)."""
+    names = []
+    for column, text in zip(columns, texts):
+        name = _NULL_FOLDER if text is None else "".join(f"%{ord(c):02X}" if c in _ESCAPED else c for c in text)
+        names.append(f"{column}={name}")
+    return "/".join(names)
+
+
+def distinct_partitions(rows: DataFrame, columns: Sequence[str]) -> tuple[list[tuple], list[str]]:
+    """The layout values that occur in ``rows``, and their folders; one small job."""
+    texts = [_folder_text(c, rows.schema[c].dataType).alias(f"__folder_{i}") for i, c in enumerate(columns)]
+    found = [tuple(r) for r in rows.select(*columns, *texts).distinct().collect()]
+    n = len(columns)
+    return [r[:n] for r in found], [folder_of(columns, r[n:]) for r in found]
+
+
+def in_partitions(columns: Sequence[str], values: Sequence[tuple]) -> Column:
+    """True for the rows with one of these layout values; on a replica it prunes folders."""
+    inner: dict[tuple, list] = {}
+    for *outer, last in values:
+        inner.setdefault(tuple(outer), []).append(last)
+    found = F.lit(False)
+    for outer, lasts in inner.items():
+        present = [v for v in lasts if v is not None]
+        here = F.col(columns[-1]).isin(*present) if present else F.lit(False)
+        if len(present) < len(lasts):
+            here = here | F.col(columns[-1]).isNull()
+        for column, value in zip(columns, outer):
+            here = here & (F.col(column).isNull() if value is None else F.col(column) == F.lit(value))
+        found = here if len(inner) == 1 else found | here
+    return found
 
 
 def _original_value(column: str) -> Column:
-    """The text that :func:`_folder_value` stored; a filter on it still prunes folders."""
+    """The text that :func:`_folder_text` made; a filter on it still prunes folders."""
     return F.regexp_replace(column, r"^_(_*)\z", "$1").alias(column)
 
 
+def _written(rows: DataFrame, stage: str, columns: Sequence[str], key: str | None) -> None:
+    """Write ``rows`` to a new folder, laid out by ``columns`` and in key order inside each file.
+
+    A laid-out write is preceded by a ``rebalance`` on the layout columns: each
+    value's rows meet in few tasks (so files per folder stay few), and
+    adaptive execution splits a value that holds most rows over several
+    tasks instead of one.  The key order lets a lookup of a few keys skip
+    most row groups.
+    """
+    if columns:
+        rows = _folder_values(rows, columns).hint("rebalance", *columns)
+    if key:
+        rows = rows.sortWithinPartitions(*columns, key)
+    writer = rows.write.mode("errorifexists")
+    (writer.partitionBy(*columns) if columns else writer).parquet(stage)
+
+
 def stage_replica(
     rows: DataFrame,
     path: str,
     partition_by: str | None = None,
     run: str | None = None,
     buckets: tuple[str, int] | None = None,
+    key: str | None = None,
 ) -> str:
     """Write ``rows`` to a fresh staging sibling of ``path`` and return its location.
 
-    A laid-out write is preceded by a ``rebalance`` on the layout column: each
-    value's rows meet in few tasks (so files per folder stay few), and
-    adaptive execution splits a value that holds most rows over several
-    tasks instead of one.  An unlaid write keeps the incoming partitioning.
-    ``buckets=(key, n)`` lays an unpartitioned replica out by
-    :func:`key_bucket`, so later merges can rewrite only the buckets they touch.
+    ``partition_by`` lays the replica out by a column's values, and
+    ``buckets=(key, n)`` by :func:`key_bucket`, inside those values if both are
+    given, so later merges can rewrite only the buckets they touch.  Without
+    either, rows keep their incoming partitioning.  ``key`` sorts each file.
     """
     spark = rows.sparkSession
-    run = run or run_id()
-    stage = _sibling(path, "staging", run)
-    meta = {"schema": json.loads(rows.schema.json()), "partition_by": [partition_by] if partition_by else []}
-    if buckets and not partition_by:
+    stage = _sibling(path, "staging", run or run_id())
+    columns = [partition_by] if partition_by else []
+    meta = {"schema": json.loads(rows.schema.json())}
+    if buckets:
         key, n = buckets
         rows = rows.withColumn(BUCKET_COLUMN, key_bucket(key, n))
-        partition_by = BUCKET_COLUMN
-        meta.update(partition_by=[BUCKET_COLUMN], buckets={"key": key, "n": n})
-    if partition_by:
-        rows = _folder_value(rows, partition_by).hint("rebalance", partition_by)
-    writer = rows.write.mode("errorifexists")
-    if partition_by:
-        writer = writer.partitionBy(partition_by)
-    writer.parquet(stage)
-    _write_text(spark, f"{stage}/{SCHEMA_FILE}", json.dumps(meta))
+        columns.append(BUCKET_COLUMN)
+        meta["buckets"] = {"key": key, "n": n}
+    _written(rows, stage, columns, key)
+    write_text(spark, f"{stage}/{SCHEMA_FILE}", json.dumps(meta | {"partition_by": columns}))
     return stage
 
 
@@ -230,7 +289,11 @@ def promote(spark: SparkSession, stage: str, path: str) -> None:
 
 
 def write_replica(
-    rows: DataFrame, path: str, partition_by: str | None = None, buckets: tuple[str, int] | None = None
+    rows: DataFrame,
+    path: str,
+    partition_by: str | None = None,
+    buckets: tuple[str, int] | None = None,
+    key: str | None = None,
 ) -> str:
     """Replace the replica at ``path`` with ``rows`` via stage, set aside, promote.
 
@@ -240,7 +303,7 @@ def write_replica(
     """
     spark = rows.sparkSession
     run = run_id()
-    stage = stage_replica(rows, path, partition_by, run, buckets)
+    stage = stage_replica(rows, path, partition_by, run, buckets, key)
     set_aside(spark, path, run)
     promote(spark, stage, path)
     return run
@@ -270,89 +333,84 @@ def recover(spark: SparkSession, path: str) -> bool:
 SWAP_PREFIX = "_partition_swap-"
 
 
-def _folders(spark: SparkSession, path: str, prefix: str) -> list[str]:
-    fs, p = _fs(spark, path)
-    if not fs.exists(p):
-        return []
-    return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory() and s.getPath().getName().startswith(prefix))
+def partition_folders(spark: SparkSession, path: str, columns: Sequence[str]) -> list[str]:
+    """The partition folders under ``path``, one level per layout column."""
+    found = [""]
+    for column in columns:
+        inside = []
+        for folder in found:
+            fs, p = _fs(spark, f"{path}/{folder}")
+            names = [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()]
+            inside += [f"{folder}/{n}".lstrip("/") for n in names if n.startswith(f"{column}=")]
+        found = inside
+    return sorted(found)
+
+
+def _move(spark: SparkSession, src: str, dst: str) -> None:
+    fs, parent = _fs(spark, dst.rpartition("/")[0])
+    fs.mkdirs(parent)
+    _rename(spark, src, dst)
 
 
 def _roll_forward(spark: SparkSession, path: str, journal: dict) -> None:
     """Apply a partition swap; every step checks before it moves, so it can be repeated."""
-    fs, _ = _fs(spark, journal["aside"])
-    aside = journal["aside"]
-    fs.mkdirs(spark._jvm.org.apache.hadoop.fs.Path(aside))
     for folder in journal["replace"]:
         src, live = f"{journal['staging']}/{folder}", f"{path}/{folder}"
         if path_exists(spark, src):
             if path_exists(spark, live):
-                _rename(spark, live, f"{aside}/{folder}")
-            _rename(spark, src, live)
+                _move(spark, live, f"{journal['aside']}/{folder}")
+            _move(spark, src, live)
     for folder in journal["remove"]:
         live = f"{path}/{folder}"
         if path_exists(spark, live):
-            _rename(spark, live, f"{aside}/{folder}")
-
-
-def set_aside_partition(spark: SparkSession, path: str, aside: str, folder: str) -> None:
-    """Move one live partition folder into a swap's set-aside folder."""
-    fs, _ = _fs(spark, aside)
-    fs.mkdirs(spark._jvm.org.apache.hadoop.fs.Path(aside))
-    if path_exists(spark, f"{path}/{folder}"):
-        _rename(spark, f"{path}/{folder}", f"{aside}/{folder}")
+            _move(spark, live, f"{journal['aside']}/{folder}")
+    for file, text in journal.get("notes", {}).items():
+        write_text(spark, file, text)
 
 
 def _finish_swap(spark: SparkSession, journal_path: str) -> None:
     _rename(spark, journal_path, journal_path[: -len(".json")] + ".done")
 
 
-def stage_partitions(
-    rows: DataFrame, path: str, partition_by: str, touched_values: list, run: str
-) -> tuple[dict, str]:
-    """Stage new partitions and record the swap in a journal inside the replica.
+def replace_partitions(
+    spark: SparkSession,
+    rows: DataFrame | None,
+    path: str,
+    columns: Sequence[str],
+    touched: Sequence[str],
+    key: str | None = None,
+    notes: dict[str, str] | None = None,
+) -> str:
+    """Replace only the partition folders in ``touched`` with ``rows``.
 
-    Returns the journal and its path.  Nothing live has changed yet.
+    ``rows`` must hold the complete new content of those partitions (a folder
+    with no rows is emptied; without ``rows`` all are).  Other partition folders are not read, written
+    or moved.  The new partitions are staged first; a small journal file
+    inside the replica then lists the folders to swap, and the swap moves
+    each old folder aside and the staged one in.  :func:`recover` completes
+    a journal left by a stopped run, so a restart never loses a partition.
+    ``notes`` are small files (path to text) written as part of the swap.
     """
-    spark = rows.sparkSession
+    run = run_id()
     stage = _sibling(path, "staging", run)
-    field = rows.schema[partition_by]
-    _folder_value(rows, partition_by).hint("rebalance", partition_by).write.mode("errorifexists").partitionBy(partition_by).parquet(stage)
-    # Folder names of every touched value, as Spark names them, from a tiny write of the values alone.
-    names = f"{stage}/_touched"
-    value_schema = StructType([StructField(field.name, field.dataType, True), StructField("n", LongType(), True)])
-    values = spark.createDataFrame([(v, 1) for v in touched_values], value_schema)
-    _folder_value(values, partition_by).write.partitionBy(partition_by).parquet(names)
-    prefix = f"{partition_by}="
-    staged = _folders(spark, stage, prefix)
-    touched = _folders(spark, names, prefix)
+    staged = []
+    if rows is not None:
+        _written(rows, stage, columns, key)
+        staged = partition_folders(spark, stage, columns)
     journal = {
         "staging": stage,
         "aside": _sibling(path, "previous", run),
         "replace": staged,
-        "remove": [f for f in touched if f not in staged],
+        "remove": sorted(set(touched) - set(staged)),
+        "notes": notes or {},
     }
     journal_path = f"{path.rstrip('/')}/{SWAP_PREFIX}{run}.json"
-    _write_text(spark, journal_path, json.dumps(journal))
-    return journal, journal_path
-
-
-def replace_partitions(rows: DataFrame, path: str, partition_by: str, touched_values: list) -> str:
-    """Replace only the layout partitions named by ``touched_values`` with ``rows``.
-
-    ``rows`` must hold the complete new content of those partitions (a value
-    with no rows is emptied).  Other partition folders are not read, written
-    or moved.  The new partitions are staged first; a small journal file
-    inside the replica then lists the folders to swap, and the swap moves
-    each old folder aside and the staged one in.  :func:`recover` completes
-    a journal left by a stopped run, so a restart never loses a partition.
-    """
-    spark = rows.sparkSession
-    run = run_id()
-    journal, journal_path = stage_partitions(rows, path, partition_by, touched_values, run)
+    write_text(spark, journal_path, json.dumps(journal))
     _roll_forward(spark, path, journal)
     _finish_swap(spark, journal_path)
-    fs, p = _fs(spark, journal["staging"])
-    fs.delete(p, True)
+    if rows is not None:
+        fs, p = _fs(spark, stage)
+        fs.delete(p, True)
     return run
 
 
@@ -368,6 +426,6 @@ def finish_pending_swaps(spark: SparkSession, path: str) -> int:
     """Complete partition swaps a stopped run left half done; returns how many."""
     pending = _pending_swaps(spark, path)
     for journal_path in pending:
-        _roll_forward(spark, path, json.loads(_read_text(spark, journal_path)))
+        _roll_forward(spark, path, json.loads(read_text(spark, journal_path)))
         _finish_swap(spark, journal_path)
     return len(pending)

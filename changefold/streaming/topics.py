@@ -77,7 +77,7 @@ def merge_by_topic(tables: Sequence[TopicTable]) -> Callable[[DataFrame, int], N
                 keys = part.select(F.col("image")[spec.primary_key].alias("key"))
                 rows = part.where(F.col("op") != DELETE_OP).select(*[F.col("image")[f].alias(f) for f in table.payload.names])
                 apply_change_set(
-                    batch.sparkSession, spec.target_path, spec.primary_key, keys, rows, spec.partition_by, spec.key_buckets
+                    batch.sparkSession, spec.target_path, spec.primary_key, keys, rows, spec.partition_by, spec.key_buckets, compare=False
                 )
         finally:
             batch.unpersist()

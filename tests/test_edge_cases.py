@@ -6,6 +6,10 @@ unless a case says otherwise.  Run 2 re-reads run 1's events plus its own.
 
 from __future__ import annotations
 
+import os
+from glob import glob
+
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -23,7 +27,7 @@ from pyspark.sql.types import (
 from changefold.operators.merge import SchemaMismatch
 from changefold.plans.replicate import live_rows, merge_newest_events, replicate_table
 from changefold.plans.spec import TableSpec
-from changefold.sources.replica import read_replica, recover, replica_exists, write_replica
+from changefold.sources.replica import distinct_partitions, read_replica, recover, replica_exists, write_replica
 
 PAYLOAD = StructType(
     [StructField("id", IntegerType()), StructField("part", StringType()), StructField("v", StringType())]
@@ -222,8 +226,8 @@ def test_merge_rewrites_only_touched_partitions(spark, scratch):
     assert got == [(1, "B", "a2"), (2, "B", "b"), (3, "C", "c"), (4, "D", "d")]
 
 
-def test_restart_completes_an_interrupted_partition_swap(spark, scratch):
-    from changefold.plans import drills
+def test_restart_completes_an_interrupted_partition_swap(spark, scratch, monkeypatch):
+    from changefold.sources import replica
 
     spec = TableSpec("t", "id", f"{scratch}/src", f"{scratch}/replica", partition_by="part", process_delete=True)
     first = [ev("c", 1, "A", "a", key=1), ev("c", 1, "B", "b", key=2), ev("c", 1, None, "n", key=3)]
@@ -231,7 +235,17 @@ def test_restart_completes_an_interrupted_partition_swap(spark, scratch):
     changes = spark.createDataFrame(
         [ev("u", 2, "B", "a2", key=1), ev("d", 2, None, key=3), ev("c", 2, "A", "x", key=5)], envelope(PAYLOAD)
     )
-    drills.stop_during_partition_swap(spark, spec, changes)
+    move, moves = replica._move, []
+
+    def stop_after_one(spark, src, dst):
+        if moves:
+            raise KeyboardInterrupt
+        moves.append(src)
+        move(spark, src, dst)
+
+    with monkeypatch.context() as patched, pytest.raises(KeyboardInterrupt):
+        patched.setattr(replica, "_move", stop_after_one)
+        replicate_table(spark, spec, changes)
     assert recover(spark, spec.target_path)
     got = sorted(tuple(r) for r in read_replica(spark, spec.target_path).collect())
     assert got == [(1, "B", "a2"), (2, "B", "b"), (5, "A", "x")]
@@ -261,7 +275,10 @@ def test_key_buckets_rewrite_only_touched_buckets(spark, scratch):
     assert {tuple(r) for r in got.collect()} == want
 
 
-@pytest.mark.parametrize("layout", [{"partition_by": "part"}, {"key_buckets": 4}], ids=["partitions", "buckets"])
+LAYOUTS = {"partitions": {"partition_by": "part"}, "buckets": {"key_buckets": 4}, "both": {"partition_by": "part", "key_buckets": 4}}
+
+
+@pytest.mark.parametrize("layout", LAYOUTS.values(), ids=LAYOUTS)
 def test_replaying_an_unchanged_log_leaves_every_file_in_place(spark, scratch, layout):
     spec = TableSpec("t", "id", f"{scratch}/src", f"{scratch}/replica", process_delete=True, **layout)
     events = [ev("c", 1, "A", "a", key=1), ev("c", 1, None, None, key=2), ev("c", 1, "B", "b", key=3), ev("d", 2, "B", key=3)]
@@ -281,3 +298,36 @@ def test_bucketed_events_keep_the_newer_of_two_runs(spark, scratch):
     for events in runs:
         merge_newest_events(spark, path, spark.createDataFrame(events, envelope(PAYLOAD)), "id", 8)
     assert sorted(tuple(r) for r in live_rows(read_replica(spark, path)).collect()) == [(1, "A", "new"), (4, "C", "d")]
+
+
+def test_two_level_layout_rewrites_only_the_buckets_of_changed_keys(spark, scratch):
+    spec = TableSpec("t", "id", f"{scratch}/src", f"{scratch}/replica", partition_by="part", process_delete=True, key_buckets=8)
+    first = [ev("c", 1, "AB"[k % 2], f"v{k}", key=k) for k in range(1, 81)] + [ev("c", 1, None, "n", key=100)]
+    replicate_table(spark, spec, spark.createDataFrame(first, envelope(PAYLOAD)))
+    before = _files(spec.target_path)
+    changes = [ev("u", 2, "A", "moved", key=1), ev("d", 2, key=100), ev("c", 2, "a/b=c", "n", key=101)]
+    replicate_table(spark, spec, spark.createDataFrame(changes, envelope(PAYLOAD)))
+    after = _files(spec.target_path)
+    gone = {k for k in before if k.startswith("part=") and after.get(k) != before[k]}
+    assert 0 < len({k.rpartition("/")[0] for k in gone}) <= 3 < len({k.rpartition("/")[0] for k in before})
+    want = {(k, "AB"[k % 2], f"v{k}") for k in range(2, 81)} | {(1, "A", "moved"), (101, "a/b=c", "n")}
+    assert {tuple(r) for r in read_replica(spark, spec.target_path).collect()} == want
+
+
+def test_folders_are_named_as_partitioned_writes_name_them(spark, scratch):
+    texts = [None, "", "_", "a b", "é中", *map(chr, range(1, 127))]
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "id int, part string")
+    path = f"{scratch}/replica"
+    write_replica(rows, path, "part")
+    _, folders = distinct_partitions(rows, ["part"])
+    assert {f for f in os.listdir(path) if f.startswith("part=")} == set(folders)
+
+
+def test_files_are_sorted_by_key(spark, scratch):
+    path = f"{scratch}/replica"
+    rows = spark.range(5000).select((F.col("id") * 7919 % 5000).alias("id"), F.when(F.col("id") % 3 > 0, "A").alias("part"))
+    write_replica(rows, path, "part", key="id")
+    for folder in ("part=A", "part=__HIVE_DEFAULT_PARTITION__"):
+        for file in glob(f"{path}/{folder}/*.parquet"):
+            ids = pq.ParquetFile(file).read()["id"].to_pylist()
+            assert ids == sorted(ids)

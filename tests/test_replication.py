@@ -2,9 +2,15 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from changefold.jobs import replication as rj
+from changefold.jobs.common import table
+from changefold.plans.replicate import replicate_tables
+from changefold.plans.spec import specs_from_table
+from changefold.sources import replica
 from tests.helpers import assert_matches_sql, duck, spark_rows
 
 CASES = [
@@ -18,9 +24,10 @@ CASES = [
     (rj.addresses_incremental, rj.ADDRESSES_INCREMENTAL_SQL),
     (rj.addresses_last_hour, rj.ADDRESSES_LAST_HOUR_SQL),
     (rj.posts_by_key_bucket, rj.POSTS_STATE_SQL),
+    (rj.posts_merge_record, rj.POSTS_MERGE_RECORD_SQL),
+    (rj.addresses_without_march_5, rj.ADDRESSES_WITHOUT_MARCH_5_SQL),
     (rj.persons_two_runs, rj.PERSONS_STATE_SQL),
     (rj.users_rerun, rj.USERS_STATE_SQL),
-    (rj.posts_resumed, rj.POSTS_STATE_SQL),
     (rj.users_delete_always, rj.USERS_DELETE_ALWAYS_SQL),
     (rj.addresses_matched_on_country, rj.ADDRESSES_MATCHED_ON_COUNTRY_SQL),
     (rj.declared_list_problems, rj.DECLARED_LIST_PROBLEMS_SQL),
@@ -67,5 +74,21 @@ def test_declared_tables_report(spark, request, which):
     assert sorted(spark_rows(rj.declared_tables(spark, data_dir))) == _expected_report(data_dir)
 
 
-def test_declared_tables_resume(spark, sf_dir):
-    assert sorted(spark_rows(rj.declared_tables_resumed(spark, sf_dir))) == _expected_report(sf_dir)
+def test_a_restarted_list_goes_on_where_it_stopped(spark, small_dir, scratch, monkeypatch):
+    spec_table = table(spark, small_dir, "replication_specs")
+    specs = sorted(specs_from_table(spec_table, small_dir, scratch), key=lambda s: s.run_order)
+    fourth = specs[3].target_path
+    promote = replica.promote
+
+    def stop(spark, stage, live):
+        if live == fourth:
+            raise KeyboardInterrupt
+        promote(spark, stage, live)
+
+    with monkeypatch.context() as patched, pytest.raises(KeyboardInterrupt):
+        patched.setattr(replica, "promote", stop)
+        replicate_tables(spark, specs, spec_table, small_dir, f"{scratch}/finished")
+    before = [os.stat(s.target_path).st_ino for s in specs[:3]]
+    report = replicate_tables(spark, specs, spec_table, small_dir, f"{scratch}/finished")
+    assert sorted(spark_rows(report)) == _expected_report(small_dir)
+    assert [os.stat(s.target_path).st_ino for s in specs[:3]] == before
