@@ -200,10 +200,9 @@ def benchmark_overlaps(
 
 def uncontaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``documents`` without those that hold any benchmark window, all columns unchanged."""
-    row = F.xxhash64("doc_id", "text")
-    overlaps = benchmark_overlaps(documents.select(row.alias("__row"), "text"), benchmark, key="__row")
-    hit = settled(overlaps.where("n_hit > 0").select("__row").distinct(), "contaminated")
-    return documents.join(sized_for_broadcast(hit), row == F.col("__row"), "left_anti")
+    overlaps = benchmark_overlaps(documents.select(F.xxhash64("doc_id", "text").alias("row"), "text"), benchmark, key="row")
+    hit = sized_for_broadcast(settled(overlaps.where("n_hit > 0").select("row").distinct(), "contaminated"))
+    return documents.alias("all").join(hit.alias("hit"), F.xxhash64("all.doc_id", "all.text") == F.col("hit.row"), "left_anti")
 
 
 def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:

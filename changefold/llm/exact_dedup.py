@@ -156,16 +156,15 @@ def _byte_check(documents: DataFrame, groups: DataFrame, text: str) -> DataFrame
 def without_copies(documents: DataFrame, is_stored: Column, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``documents`` with one row per distinct text: the one with the largest id, all its columns unchanged."""
     groups = settled(copy_groups(documents, is_stored, key, text), "copies")
-    names = {"digest": "__digest", "keep_id": "__keep_id", "n_rows": "__n_rows", "n_keep": "__n_keep"}
-    marks = sized_for_broadcast(groups.withColumnsRenamed(names))
-    joined = documents.withColumn("__digest", text_digest(text)).join(marks, "__digest", "left")
-    stays = joined.where(F.col("__n_rows").isNull() | F.col(key).eqNullSafe(F.col("__keep_id")))
+    rows = documents.select(text_digest(text).alias("digest"), F.col(key).alias("id"), F.struct("*").alias("row"))
+    joined = rows.join(sized_for_broadcast(groups), "digest", "left")
+    stays = joined.where(F.col("n_rows").isNull() | F.col("id").eqNullSafe(F.col("keep_id")))
     if groups.where("n_keep > 1").isEmpty():
-        return stays.drop(*names.values())
+        return stays.select("row.*")
     # Some ids are repeated with their text: one row of each stays.
-    repeated = F.coalesce(F.col("__n_keep") > 1, F.lit(False))
-    once = stays.where(repeated).dropDuplicates(["__digest"])
-    return stays.where(~repeated).unionByName(once).drop(*names.values())
+    repeated = F.coalesce(F.col("n_keep") > 1, F.lit(False))
+    once = stays.where(repeated).dropDuplicates(["digest"])
+    return stays.where(~repeated).unionByName(once).select("row.*")
 
 
 def stored_half(key: str = "doc_id") -> Column:

@@ -7,8 +7,10 @@ centroids (scripts, registers, short texts).  A text gets the language of the
 centroid with the highest cosine; one that is further from it than nearly all
 of the centroid's own texts is marked as rejected.
 
-The model is fitted on a sample of about ``PER_LANGUAGE`` texts for each of
-the ``MAX_LANGUAGES`` most frequent languages; every text is then read whole.
+The model is fitted on a sample of about ``PER_LANGUAGE`` texts for each
+language; every text is then read whole.  Centroids are sent to the tasks in
+blocks of ``BLOCK`` languages (some 50 kB each).  With more languages than
+that, every block scores every text, and the best cosine of all blocks counts.
 """
 
 from __future__ import annotations
@@ -21,10 +23,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changefold.llm.common import id_bucket, in_slices, settled, table
+from changefold.llm.common import id_bucket, in_slices, settled, sized_for_broadcast, table
 
 PER_LANGUAGE = 1_500
-MAX_LANGUAGES = 500
+BLOCK = 1_000
 CENTROIDS = 3
 CELLS = 4096
 UNKNOWN = "und"
@@ -64,21 +66,18 @@ def cluster(vectors: np.ndarray, k: int, rounds: int = 8) -> tuple[np.ndarray, n
     return centroids.astype(np.float32), np.array(reach)
 
 
-def fit(examples: DataFrame, key: str) -> tuple[np.ndarray, list[str], np.ndarray, np.ndarray]:
-    """IDF, languages, centroids and reaches learned from ``key, text, lang`` rows with letters."""
-    languages = examples.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MAX_LANGUAGES).collect()
-    share = F.lit(None).cast("double")
-    if languages:
-        shares = [x for r in languages for x in (F.lit(r["lang"]), F.lit(min(1.0, PER_LANGUAGE / r["count"])))]
-        share = F.create_map(*shares)[F.col("lang")]
+def fit(examples: DataFrame, key: str) -> tuple[np.ndarray, DataFrame]:
+    """IDF, and a stored table ``lang, centroid, reach``, learned from ``key, text, lang`` rows with letters."""
+    share = F.least(F.lit(1.0), PER_LANGUAGE / F.count("*"))
+    shares = sized_for_broadcast(settled(examples.groupBy("lang").agg(share.alias("share")), "language-shares"))
     # Drawn by key, not by text: a text with many copies is then drawn in proportion, never all at once.
-    drawn = F.pmod(F.xxhash64(F.col(key)), F.lit(1_000_000)) < share * 1_000_000
+    drawn = F.pmod(F.xxhash64(F.col(key)), F.lit(1_000_000)) < F.col("share") * 1_000_000
 
     def count(batch: pa.RecordBatch) -> pa.RecordBatch:
         found = [ngram_counts(text.as_py()).astype(np.int32).tobytes() for text in batch.column(1)]
         return pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.binary())], names=["lang", "counts"])
 
-    counted = examples.where(drawn).select("lang", "text").mapInArrow(in_slices(count), "lang string, counts binary")
+    counted = examples.select(key, "lang", "text").join(shares, "lang").where(drawn).select("lang", "text").mapInArrow(in_slices(count), "lang string, counts binary")
     counted = settled(counted, "ngram-counts")
 
     def present(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -101,17 +100,25 @@ def fit(examples: DataFrame, key: str) -> tuple[np.ndarray, list[str], np.ndarra
         centroids, reach = cluster(vectors, CENTROIDS)
         return pd.DataFrame({"lang": rows["lang"].iloc[0], "centroid": [c.tobytes() for c in centroids], "reach": reach})
 
-    model = counted.groupBy("lang").applyInPandas(centroids_of, "lang string, centroid binary, reach double").toPandas()
-    model = model.sort_values(["lang", "centroid"])
-    matrix = np.array([np.frombuffer(x, np.float32) for x in model["centroid"]]).reshape(-1, CELLS)
-    return idf, model["lang"].tolist(), matrix, model["reach"].to_numpy()
+    model = counted.groupBy("lang").applyInPandas(centroids_of, "lang string, centroid binary, reach double")
+    return idf, settled(model, "language-centroids")
+
+
+def _block(model: DataFrame, languages: list[str]) -> tuple[list[str], np.ndarray, np.ndarray]:
+    """Languages, centroids and reaches of a stretch of the sorted languages."""
+    inside = F.col("lang").between(languages[0], languages[-1]) if languages else F.lit(False)
+    held = model.where(inside).toPandas().sort_values(["lang", "centroid"])
+    matrix = np.array([np.frombuffer(x, np.float32) for x in held["centroid"]]).reshape(-1, CELLS)
+    return held["lang"].tolist(), matrix, held["reach"].to_numpy()
 
 
 def has_letter(text: str):
     return F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False))
 
 
-def identified_languages(documents: DataFrame, examples: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+def identified_languages(
+    documents: DataFrame, examples: DataFrame, key: str = "doc_id", text: str = "text", block: int = BLOCK
+) -> DataFrame:
     """``key, lang_pred, score, rejected`` for every row of ``documents``.
 
     ``examples`` has the key, ``text`` and ``lang``; rows without a language or letter
@@ -119,9 +126,30 @@ def identified_languages(documents: DataFrame, examples: DataFrame, key: str = "
     null or have no letter, and all texts if nothing was learned, get ``und``
     with score 0.
     """
-    model = documents.sparkSession.sparkContext.broadcast(
-        fit(examples.where(F.col("lang").isNotNull() & has_letter("text")), key)
-    )
+    context = documents.sparkSession.sparkContext
+    idf, model = fit(examples.where(F.col("lang").isNotNull() & has_letter("text")), key)
+    languages = [r["lang"] for r in model.select("lang").distinct().orderBy("lang").collect()]
+    blocks = [languages[i : i + block] for i in range(0, len(languages), block)] or [[]]
+    rows = documents.select(F.col(key).alias("row_key"), F.when(has_letter(text), F.col(text)).alias("text"))
+    kind = rows.schema["row_key"].dataType.simpleString()
+    if len(blocks) > 1:  # stored with a number per row, as keys may repeat
+        rows = settled(rows.withColumn("row", F.monotonically_increasing_id()), "numbered").select("row", "text", "row_key")
+        found = None
+        for part in blocks:
+            scored = rows.select("row", "text").mapInArrow(_identifier(context.broadcast((idf, *_block(model, part)))), _FOUND.format(key="long"))
+            found = scored if found is None else found.unionByName(scored)
+        best = F.max(F.struct("score", "lang_pred", "rejected")).alias("best")
+        best = found.groupBy(F.col("row_key").alias("row")).agg(best)
+        return rows.join(best, "row").select(F.col("row_key").alias(key), "best.lang_pred", "best.score", "best.rejected")
+    found = rows.mapInArrow(_identifier(context.broadcast((idf, *_block(model, blocks[0])))), _FOUND.format(key=kind))
+    return found.withColumnRenamed("row_key", key)
+
+
+_FOUND = "row_key {key}, lang_pred string, score double, rejected boolean"
+
+
+def _identifier(model):
+    """Finds the nearest of the broadcast centroids for rows of a key and a text."""
 
     def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         idf, languages, centroids, reach = model.value
@@ -149,10 +177,7 @@ def identified_languages(documents: DataFrame, examples: DataFrame, key: str = "
 
         yield from in_slices(each)(batches)
 
-    rows = documents.select(F.col(key).alias("row_key"), F.when(has_letter(text), F.col(text)).alias("text"))
-    kind = rows.schema["row_key"].dataType.simpleString()
-    found = rows.mapInArrow(identify, f"row_key {kind}, lang_pred string, score double, rejected boolean")
-    return found.withColumnRenamed("row_key", key)
+    return identify
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -250,14 +250,13 @@ def near_duplicate_groups(
 
 
 def without_near_copies(documents: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
-    """``documents`` with one row per group of near copies, the one with the smallest id, all columns unchanged.
+    """``documents`` with one id per group of near copies, the smallest, all columns unchanged.
 
-    Rows without an id always stay.
+    Rows that repeat that id stay with it, and rows without an id always stay.
     """
     groups = near_duplicate_groups(documents.select("doc_id", "text"), words, percent)
-    dropped = groups.where("doc_id != component_id").select(F.col("doc_id").alias("__dropped_id")).distinct()
-    marks = sized_for_broadcast(settled(dropped, "near-copies"))
-    return documents.join(marks, F.col("doc_id") == F.col("__dropped_id"), "left_anti")
+    marks = sized_for_broadcast(settled(groups.where("doc_id != component_id").select("doc_id").distinct(), "near-copies"))
+    return documents.alias("all").join(marks.alias("dropped"), F.col("all.doc_id") == F.col("dropped.doc_id"), "left_anti")
 
 
 def linked_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -66,7 +66,7 @@ def _counted(texts: DataFrame) -> DataFrame:
         columns = [kinds >> (_BITS * ORDER), kinds & ((1 << (_BITS * ORDER)) - 1), np.bincount(codes, minlength=len(kinds))]
         return pa.RecordBatch.from_arrays([pa.array(x) for x in columns], names=["fold", "gram", "c"])
 
-    partial = texts.select(fold_of(F.xxhash64("text")), "text").mapInArrow(in_slices(count, 1024), "fold long, gram long, c long")
+    partial = texts.select(fold_of(F.xxhash64("text")), "text").mapInArrow(in_slices(count, 512), "fold long, gram long, c long")
     inside = [F.sum(F.when(F.col("fold") == fold, F.col("c")).otherwise(0)) for fold in range(FOLDS)]
     outside = [F.struct(F.lit(fold).alias("fold"), (F.sum("c") - own).alias("c")) for fold, own in enumerate(inside)]
     return partial.groupBy("gram").agg(F.array(*outside).alias("models")).select("gram", F.inline("models")).where("c > 0")
@@ -147,7 +147,7 @@ def log_probabilities(grams: np.ndarray, shard: dict[tuple[int, str], tuple[np.n
 
 
 def perplexities(documents: DataFrame, models: DataFrame, shard_entries: int = SHARD_ENTRIES) -> DataFrame:
-    """``doc_id, text_key, perplexity`` per distinct id and text; empty texts have perplexity 1.
+    """A stored table ``doc_id, text_key, perplexity`` per distinct id and text; empty texts have perplexity 1.
 
     ``documents`` has ``doc_id`` and ``text``; each is scored by the model of its fold.
     """
@@ -160,7 +160,7 @@ def perplexities(documents: DataFrame, models: DataFrame, shard_entries: int = S
     anywhere = F.col("n") < 3
     home = (F.shiftright(before * 2654435761, 9) % shards).cast("int")
     rows = documents.select("doc_id", F.xxhash64("text").alias("text_key"), F.coalesce("text", F.lit("")).alias("text"))
-    sums = None
+    sums, held_by_tasks = None, []
     for fold, shard in product(range(FOLDS), range(shards)):
         held = models.where((F.col("fold") == fold) & (anywhere | (home == shard))).drop("fold").sort("gram").toArrow()
         tables = {
@@ -170,10 +170,14 @@ def perplexities(documents: DataFrame, models: DataFrame, shard_entries: int = S
             for part in [held.filter((pc.field("n") == n) & (pc.field("kind") == kind))]
         }
         own = rows.where(fold_of(F.col("text_key")) == fold)
-        scored = own.mapInArrow(_scorer(spark.sparkContext.broadcast(tables), shard, shards), "doc_id long, text_key long, total double, n long")
+        held_by_tasks.append(spark.sparkContext.broadcast(tables))
+        scored = own.mapInArrow(_scorer(held_by_tasks[-1], shard, shards), "doc_id long, text_key long, total double, n long")
         sums = scored if sums is None else sums.unionByName(scored)
     mean = F.sum("total") / F.greatest(F.sum("n"), F.lit(1))
-    return sums.groupBy("doc_id", "text_key").agg(F.exp(-mean).alias("perplexity"))
+    stored = settled(sums.groupBy("doc_id", "text_key").agg(F.exp(-mean).alias("perplexity")), "perplexities")
+    for tables in held_by_tasks:
+        tables.unpersist()
+    return stored
 
 
 def _scorer(tables, shard: int, shards: int):
@@ -190,7 +194,7 @@ def _scorer(tables, shard: int, shards: int):
         )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield from in_slices(score, 512)(batches)
+        yield from in_slices(score, 64)(batches)
 
     return run
 
@@ -230,8 +234,9 @@ def judged_documents(documents: DataFrame, trusted: DataFrame, passing: float =
     ids = sized_for_broadcast(settled(trusted.select("doc_id").distinct(), "trusted"))
     texts = documents.where(F.col("text").isNotNull()).join(ids, "doc_id", "left_semi")
     scores = perplexities(documents, train(texts))
-    languages = documents.select("doc_id", F.xxhash64("text").alias("text_key"), "lang").distinct()
-    scored = settled(scores.join(languages.groupBy("doc_id", "text_key").agg(F.min("lang").alias("lang")), ["doc_id", "text_key"]), "perplexities")
+    languages = documents.select(F.col("doc_id").alias("id"), F.xxhash64("text").alias("key"), "lang").groupBy("id", "key").agg(F.min("lang").alias("lang"))
+    same = F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_key") == F.col("key"))
+    scored = settled(scores.join(languages, same).select("doc_id", "text_key", "perplexity", "lang"), "judged-languages")
     cuts = settled(_cuts(scored.join(ids, "doc_id", "left_semi"), passing), "thresholds")
     overall = cuts.where("lang is null").first()["cut"]
     own = sized_for_broadcast(cuts.where("lang is not null"))
@@ -245,11 +250,15 @@ def trusted_ids(labels: DataFrame) -> DataFrame:
 
 
 def good_documents(documents: DataFrame, trusted: DataFrame) -> DataFrame:
-    """``documents`` without those that the model rejects, all columns unchanged."""
+    """``documents`` without those that the model rejects, all columns unchanged.
+
+    Repeated rows are judged alike; rows without an id are judged by their text.
+    """
     judged = settled(judged_documents(documents.select("doc_id", "text", "lang"), trusted), "judged")
-    rejected = judged.where(~F.col("kept")).select(F.col("doc_id").alias("__id"), F.col("text_key").alias("__key"))
-    same = F.col("doc_id").eqNullSafe(F.col("__id")) & (F.xxhash64("text") == F.col("__key"))
-    return documents.join(sized_for_broadcast(rejected), same, "left_anti")
+    rejected = sized_for_broadcast(judged.where(~F.col("kept")).select("doc_id", "text_key")).alias("rejected")
+    rows = documents.alias("all")
+    same = F.col("all.doc_id").eqNullSafe(F.col("rejected.doc_id")) & (F.xxhash64("all.text") == F.col("rejected.text_key"))
+    return rows.join(rejected, same, "left_anti")
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -40,7 +40,7 @@ BYTE_LEVEL_FILE = "byte_bpe_50k.json"
 PIECE_FILE = "piece_bpe_32k.model"
 # A link is one number: the first tokenizer's id above these bits, the second's in them.
 _BITS = 32
-_DIGITS = [str(i) for i in range(1 << 17)]
+_DIGITS = [str(i) for i in range(1 << 18)]
 
 
 def common_ends(a: list[int], b: list[int]) -> list[tuple[int, int, int]]:

@@ -32,6 +32,7 @@ from changefold.llm.common import fresh_folder, settled, sized_for_broadcast, ta
 MIN_REVISIT_BYTES = 100
 MAX_ARCHIVE_BYTES = 1 << 30
 READ_BYTES = 1 << 20
+MAX_READERS = 10_000
 
 MANIFEST_SCHEMA = "path string, records long, bytes long"
 RECORD_SCHEMA = (
@@ -210,7 +211,9 @@ def read_archives(manifest: DataFrame, folder: str, payloads: bool = True) -> Da
                         held, size = [], 0
                 yield pa.RecordBatch.from_pylist(held, schema)
 
-    return archives.repartition("path").mapInArrow(read, RECORD_SCHEMA)
+    # A count of its own: adaptive execution would put the short list of archives into one task.
+    spread = archives.repartition(min(max(1, archives.count()), MAX_READERS), "path")
+    return spread.mapInArrow(read, RECORD_SCHEMA)
 
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:

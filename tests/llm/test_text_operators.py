@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import os
 
 import numpy as np
@@ -9,10 +10,11 @@ from pyspark.sql import functions as F
 
 from changefold.llm import byte_bpe, warc
 from changefold.llm.binary_fuse import build
-from changefold.llm.decontamination import benchmark_overlaps
+from changefold.llm.decontamination import benchmark_overlaps, uncontaminated
 from changefold.llm.exact_dedup import copy_groups, stored_half, without_copies
-from changefold.llm.near_duplicates import near_duplicate_groups
-from changefold.llm.quality import judged_documents
+from changefold.llm.language_id import identified_languages
+from changefold.llm.near_duplicates import near_duplicate_groups, without_near_copies
+from changefold.llm.quality import good_documents, judged_documents
 from changefold.llm.url_filter import judged_urls
 
 DOCS = "doc_id long, text string"
@@ -100,6 +102,59 @@ def test_archives_give_back_their_pages(spark, scratch):
     }
 
 
+def test_archives_are_read_in_parallel_and_damage_is_reported(spark, scratch):
+    folder = f"{scratch}/warc"
+    pages = spark.range(160).selectExpr("id as page_id", "concat('http://a/', id) as url", "repeat(id, 50) as html").repartition(16)
+    manifest = warc.write_archives(pages, folder)
+    assert manifest.count() == 16
+    tasks = warc.read_archives(manifest, folder).groupBy(F.spark_partition_id().alias("task")).count().collect()
+    assert len(tasks) > 4 and sum(r["count"] for r in tasks) == 160
+    # Damaged on purpose for the test: one archive cut short, and one payload replaced by another of its length.
+    cut, changed = [r["path"] for r in manifest.limit(2).collect()]
+    with open(cut, "r+b") as file:
+        file.truncate(os.path.getsize(cut) - 20)
+    with open(changed, "rb") as file:
+        records = list(warc.members(file))
+    with open(changed, "wb") as file:
+        for i, raw in enumerate(records):
+            file.write(gzip.compress(raw[:-5] + b"?" + raw[-4:] if i == 0 else raw))
+    problems = [r["problem"] for r in warc.read_archives(manifest, folder).where("problem is not null").collect()]
+    assert sorted(p.rpartition(": ")[2] for p in problems) == ["payload digest", "the archive ends inside a record"]
+
+
+def test_every_language_is_learned_however_many_there_are(spark):
+    # Made-up languages for the test, each with a few words of its own.
+    random = np.random.default_rng(11)
+    words = {f"l{i:03}": ["".join(random.choice(list("abcdefghijklmnopqrstuvwxyz"), 7)) for _ in range(6)] for i in range(600)}
+    rows = [(i, " ".join(random.permutation(words[lang])), lang) for i, lang in enumerate([*words] * 3)]
+    docs = spark.createDataFrame([*rows, (5000, "123", None), (5001, None, "l001")], DOCS + ", lang string")
+    learned = docs.where("doc_id < 1200")
+    for block in (250, 1000):
+        found = {r["doc_id"]: (r["lang_pred"], r["score"]) for r in identified_languages(docs, learned, block=block).collect()}
+        assert len(found) == len(rows) + 2 and found[5000] == found[5001] == ("und", 0.0)
+        assert all(found[i][0] == lang for i, _, lang in rows)
+
+
+def test_stages_keep_rows_without_an_id_and_columns_with_helper_names(spark):
+    random = np.random.default_rng(6)
+    texts = [" ".join(random.choice(["sun", "moon", "star", "sky", "cloud", "rain"], 40)) for _ in range(12)]
+    rows = [(i, t, "x", i) for i, t in enumerate(texts)] + [(None, texts[0], "x", 0), (3, texts[3], "x", 3)]
+    docs = spark.createDataFrame(rows, DOCS + ", lang string, digest long")
+    for name in ("id", "text_key", "row", "component_id", "kept", "__digest"):
+        docs = docs.withColumn(name, F.lit(name))
+    items = spark.createDataFrame([(1, texts[5])], "item_id long, text string")
+    trusted = spark.range(12).withColumnRenamed("id", "doc_id")
+    stages = {
+        14: good_documents(docs, trusted),
+        12: without_copies(docs, stored_half()),
+        13: uncontaminated(docs, items),
+    }
+    for n, kept in stages.items():
+        assert kept.columns == docs.columns and kept.count() == n
+    near = without_near_copies(docs)
+    assert near.columns == docs.columns and near.where("doc_id is null").count() == 1
+
+
 def test_listed_rules_decide_by_the_longest_fit(spark):
     urls = ["http://EXAMPLE.net/en/1", "http://a.net/x", "http://a.org/fr/", "badnet/", None]
     found = judged_urls(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")).collect()
