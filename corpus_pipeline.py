@@ -8,6 +8,9 @@ Five stages, each on all that the one before it kept:
 4. documents that repeat benchmark questions or answers go;
 5. the remaining texts are encoded by a byte-level BPE vocabulary.
 
+Documents can be long, so workers get them by the ``BATCH_ROWS`` instead of
+Spark's 10,000 at once, which keeps the memory of all stages small.
+
 Every stage's result is written as Parquet to the session's shared work
 folder and read back, so a lost executor never repeats an earlier stage.
 """
@@ -15,6 +18,7 @@ folder and read back, so a lost executor never repeats an earlier stage.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +30,8 @@ from changefold.llm.exact_dedup import stored_half, text_digest, without_copies
 from changefold.llm.near_duplicates import without_near_copies
 from changefold.llm.quality import good_documents, trusted_ids
 
+BATCH_ROWS = 500
+
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the language model of trusted text accepts."""
@@ -57,12 +63,25 @@ def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return decoded.select("doc_id", "lang", "source", "n_tokens", F.col("kept").alias("ids"), lossless.alias("lossless"))
 
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
+
+def in_small_batches(stage: Stage) -> Stage:
+    """``stage`` with small Arrow batches, which hold for what the session runs after it too."""
+
+    def run_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
+        return stage(spark, docs, sf_dir)
+
+    return run_stage
+
+
 STAGES = [
-    ("quality classifier", keep_good),
-    ("exact dedup", drop_copies),
-    ("n-gram Jaccard join", drop_near_copies),
-    ("benchmark decontamination", drop_benchmark_text),
-    ("byte-level BPE", encode),
+    ("quality classifier", in_small_batches(keep_good)),
+    ("exact dedup", in_small_batches(drop_copies)),
+    ("n-gram Jaccard join", in_small_batches(drop_near_copies)),
+    ("benchmark decontamination", in_small_batches(drop_benchmark_text)),
+    ("byte-level BPE", in_small_batches(encode)),
 ]
 
 
