@@ -2,22 +2,30 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changefold.functions.events import LANDING_COLUMNS, landing_day
+from changefold.functions.events import DELETE_OP, LANDING_COLUMNS, UPSERT_OPS, landed_before, landing_day
 from changefold.jobs.common import first_batch, second_batch, table
 from changefold.jobs.replication import LAST_HOUR
-from changefold.operators.compact import change_events
+from changefold.operators.compact import change_events, current_state
+from changefold.operators.enrich import latest_at
 from changefold.operators.erase import without_deleted_data
+from changefold.operators.gaps import broken_chains
 from changefold.operators.profiles import People, person_profiles, persons_behind
+from changefold.operators.pseudonyms import pseudonym
 from changefold.operators.reconcile import replica_drift
+from changefold.operators.trim import trimmed_log
 from changefold.plans.replicate import apply_change_set, live_rows, load_rows, merge_newest_events, replay_by_landing
 from changefold.plans.spec import TableSpec
 from changefold.sources.replica import read_replica, write_replica
 from changefold.sources.workspace import fresh_folder
 
 KEY_BUCKETS = 16
+TRIM_BEFORE = datetime(2026, 3, 8)
 
 _PEOPLE = {
     "persons": "persons_changes",
@@ -53,6 +61,60 @@ def refreshed_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_replica(spark, f"{root}/profiles")
 
 
+def trimmed_posts_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write a shorter posts log, without superseded events that landed before 8 March, and flatten it."""
+    path = f"{fresh_folder(spark, 'trimmed')}/posts_changes"
+    log = table(spark, data_dir, "posts_changes")
+    short = trimmed_log(log, landed_before(TRIM_BEFORE))
+    short.hint("rebalance", *LANDING_COLUMNS).write.partitionBy(*LANDING_COLUMNS).parquet(path)
+    return spark.read.schema(log.schema).parquet(path).select(
+        "op", "ts_ms", F.col("source.lsn").alias("source_lsn"), F.col("before.id").alias("before_id"),
+        F.col("after.id").alias("after_id"), "after.title", "after.content", *LANDING_COLUMNS,
+    )
+
+
+def posts_with_authors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of a post with its author's account as it stood at that moment."""
+    versions = (
+        table(spark, data_dir, "posts_changes")
+        .where(F.col("op").isin(*UPSERT_OPS) & F.col("after.id").isNotNull())
+        .select("after", "ts_ms", F.col("source.lsn").alias("source_lsn"))
+        .distinct()
+        .select("after.id", "ts_ms", "source_lsn", "after.user_id")
+    )
+    users = change_events(table(spark, data_dir, "users_changes"), fields=["id", "username", "email"])
+    accounts = users.select("key", "ts_ms", "lsn", "op", "image.username", "image.email")
+    latest = latest_at(versions, "user_id", "ts_ms", accounts, "author")
+    there = F.col("author.op") != DELETE_OP
+    author = [F.when(there, F.col(f"author.{c}")).alias(name) for c, name in (("username", "username"), ("email", "email"), ("ts_ms", "author_ts_ms"))]
+    return latest.select("id", "ts_ms", "source_lsn", "user_id", *author)
+
+
+def published_accounts(spark: SparkSession, data_dir: str, secret: bytes) -> DataFrame:
+    """Write persons and users with pseudonyms in place of cpf and email, which join across both."""
+    path = f"{fresh_folder(spark, 'published')}/accounts"
+
+    def rows(source: str, log: str, *fields: str) -> DataFrame:
+        current = current_state(table(spark, data_dir, log), fields=["id", "cpf", "email", "created_at", *fields])
+        return current.select(
+            F.lit(source).alias("source"),
+            "id",
+            pseudonym(F.col("cpf"), secret).alias("cpf_token"),
+            pseudonym(F.lower(F.trim("email")), secret).alias("email_token"),
+            (F.col("gender") if fields else F.lit(None).cast("string")).alias("gender"),
+            "created_at",
+        )
+
+    rows("person", "persons_changes", "gender").unionByName(rows("user", "users_changes")).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def register_gaps(logs: dict[str, DataFrame]) -> DataFrame:
+    """Where the named change logs of one database lack events."""
+    found = [broken_chains(log).select(F.lit(name).alias("table_name"), "*") for name, log in logs.items()]
+    return reduce(DataFrame.unionByName, found)
+
+
 def drifted_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge posts one landing day at a time, then list the keys that differ from a rebuild of the whole log.
 
@@ -118,3 +180,30 @@ PERSONS_WITHOUT_DELETED_SQL = f"""
 WITH gone AS (SELECT k FROM ({_NEWEST.format(log='persons_changes', first='')}) WHERE op = 'd')
 SELECT op, ts_ms, source.lsn AS source_lsn, {_ERASED}, year, month, day, hour FROM persons_changes
 """
+
+
+TRIMMED_POSTS_LOG_SQL = """
+WITH l AS (
+  SELECT *, CASE WHEN op = 'd' THEN before.id WHEN op IN ('r', 'c', 'u') THEN after.id END AS k,
+         year * 1000000 + month * 10000 + day * 100 + hour AS landing FROM posts_changes),
+o AS (SELECT * FROM l WHERE landing < 2026030800 AND k IS NOT NULL
+      QUALIFY row_number() OVER (PARTITION BY k, ts_ms, source.lsn, op ORDER BY landing) = 1),
+kept AS (
+  SELECT * FROM o QUALIFY row_number() OVER (PARTITION BY k ORDER BY ts_ms DESC NULLS LAST, source.lsn DESC NULLS LAST) = 1
+      OR (op <> 'd' AND row_number() OVER (PARTITION BY k, op = 'd' ORDER BY ts_ms DESC NULLS LAST, source.lsn DESC NULLS LAST) = 1))
+SELECT op, ts_ms, source.lsn AS source_lsn, before.id AS before_id, after.id AS after_id, after.title AS title,
+       after.content AS content, year, month, day, hour
+FROM (SELECT * FROM kept UNION ALL SELECT * FROM l WHERE landing >= 2026030800)
+"""
+
+POSTS_WITH_AUTHORS_SQL = """
+WITH v AS (SELECT DISTINCT after, ts_ms, source.lsn AS lsn FROM posts_changes WHERE op IN ('r', 'c', 'u') AND after.id IS NOT NULL),
+n AS (SELECT *, row_number() OVER () AS row FROM v),
+u AS (SELECT CASE WHEN op = 'd' THEN before.id ELSE after.id END AS k, op, ts_ms, source.lsn AS lsn, after
+      FROM users_changes WHERE op IN ('r', 'c', 'u', 'd')),
+a AS (SELECT n.row, u.op, u.after, u.ts_ms FROM n JOIN u ON u.k = n.after.user_id AND u.ts_ms <= n.ts_ms
+      QUALIFY row_number() OVER (PARTITION BY n.row ORDER BY u.ts_ms DESC, u.lsn DESC NULLS LAST) = 1)
+SELECT n.after.id AS id, n.ts_ms, n.lsn AS source_lsn, n.after.user_id AS user_id, a.after.username AS username,
+       a.after.email AS email, a.ts_ms AS author_ts_ms
+FROM n LEFT JOIN a ON a.row = n.row AND a.op <> 'd'
+"""
