@@ -40,7 +40,6 @@ BYTE_LEVEL_FILE = "byte_bpe_50k.json"
 PIECE_FILE = "piece_bpe_32k.model"
 # A link is one number: the first tokenizer's id above these bits, the second's in them.
 _BITS = 32
-_DIGITS = [str(i) for i in range(1 << 18)]
 
 
 def common_ends(a: list[int], b: list[int]) -> list[tuple[int, int, int]]:
@@ -71,22 +70,28 @@ def common_ends(a: list[int], b: list[int]) -> list[tuple[int, int, int]]:
     return found
 
 
-def described_groups(a: list[int], b: list[int], ends: list[tuple[int, int, int]]) -> str:
-    """The groups as ``a1,a2|b1;a3|b2,b3``: ids of both tokenizers, group by group."""
-    text_a, text_b = (list(map(_DIGITS.__getitem__, ids)) for ids in (a, b))
-    groups, before_a, before_b = [], 0, 0
-    for i, j, n in ends:
-        groups.append(f"{','.join(text_a[before_a : i + 1])}|{','.join(text_b[before_b : j + 1])}")
-        before_a, before_b = i + n, j + n
-        groups += map("|".join, zip(text_a[i + 1 : before_a], text_b[j + 1 : before_b]))
-    return ";".join(groups)
-
-
-def linked(a: list[int], b: list[int], ends: list[tuple[int, int, int]]) -> np.ndarray:
-    """One link per common end: the id in ``a`` above ``_BITS`` bits, the one in ``b`` in them."""
+def end_indexes(ends: list[tuple[int, int, int]]) -> tuple[np.ndarray, np.ndarray]:
+    """The index of every common end in both lists."""
     i, j, n = np.array(ends, np.int64).reshape(-1, 3).T
     steps = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
-    return (np.array(a, np.int64)[np.repeat(i, n) + steps] << _BITS) + np.array(b, np.int64)[np.repeat(j, n) + steps]
+    return np.repeat(i, n) + steps, np.repeat(j, n) + steps
+
+
+def spelled_ids(size: int) -> list[str]:
+    """Every id below ``size`` with each of the marks that can follow it in :func:`described_groups`."""
+    return [f"{i}{mark}" for i in range(size) for mark in ",|;"]
+
+
+def described_groups(a: np.ndarray, b: np.ndarray, in_a: np.ndarray, in_b: np.ndarray, spelled: list[str]) -> str:
+    """The groups as ``a1,a2|b1;a3|b2,b3``: ids of both tokenizers, group by group."""
+    last_a, last_b = np.zeros(len(a), np.int64), np.zeros(len(b), np.int64)
+    last_a[in_a], last_b[in_b] = 1, 1
+    group_a, group_b = np.cumsum(last_a) - last_a, np.cumsum(last_b) - last_b
+    # An id follows all of its own list before it, and the other list's ids of earlier groups (or, in b, of its own group too).
+    parts = np.empty(len(a) + len(b), np.int64)
+    parts[np.arange(len(a)) + np.concatenate([[0], in_b + 1])[group_a]] = 3 * a + last_a
+    parts[np.arange(len(b)) + (in_a + 1)[group_b]] = 3 * b + 2 * last_b
+    return "".join(map(spelled.__getitem__, parts.tolist()))[:-1]
 
 
 def _ends(ids: list[int], spelling: list[bytes]) -> tuple[bytes, list[int]]:
@@ -112,6 +117,7 @@ class TokenAligner:
         for entry, i in ranks.items():
             self._bytes_a[i] = entry
         self._bytes_b = [self._piece_bytes(i) for i in range(self._b.get_piece_size())]
+        self.ids = max(len(self._bytes_a), len(self._bytes_b))
 
     def _piece_bytes(self, i: int) -> bytes:
         if self._b.is_byte(i):
@@ -147,11 +153,14 @@ def aligned_tokens(documents: DataFrame, byte_level: str, pieces: bytes, key: st
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = TokenAligner(*files.value)
 
+        spelled = spelled_ids(aligner.ids)
+
         def row(text: str | None) -> dict:
-            a, b, ends = aligner.align(text)
-            links, times = np.unique(linked(a, b, ends), return_counts=True)
-            digest = hashlib.sha256(described_groups(a, b, ends).encode()).hexdigest() if a else ""
-            return {"n_a": len(a), "n_b": len(b), "n_groups": sum(n for _, _, n in ends), "groups_sha256": digest, "links": links, "times": times}
+            *ids, ends = aligner.align(text)
+            (a, b), (in_a, in_b) = (np.array(x, np.int64) for x in ids), end_indexes(ends)
+            links, times = np.unique((a[in_a] << _BITS) + b[in_b], return_counts=True)
+            digest = hashlib.sha256(described_groups(a, b, in_a, in_b, spelled).encode()).hexdigest() if ends else ""
+            return {"n_a": len(a), "n_b": len(b), "n_groups": len(in_a), "groups_sha256": digest, "links": links, "times": times}
 
         def each(batch: pa.RecordBatch) -> pa.RecordBatch:
             rows = [row(x.as_py()) for x in batch.column(1)]
