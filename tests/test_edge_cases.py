@@ -25,7 +25,7 @@ from pyspark.sql.types import (
 )
 
 from changefold.operators.merge import SchemaMismatch
-from changefold.plans.replicate import live_rows, merge_newest_events, replicate_table
+from changefold.plans.replicate import apply_change_set, live_rows, merge_newest_events, replicate_table
 from changefold.plans.spec import TableSpec
 from changefold.sources.replica import distinct_partitions, read_replica, recover, replica_exists, write_replica
 
@@ -331,3 +331,15 @@ def test_files_are_sorted_by_key(spark, scratch):
         for file in glob(f"{path}/{folder}/*.parquet"):
             ids = pq.ParquetFile(file).read()["id"].to_pylist()
             assert ids == sorted(ids)
+
+
+def test_rewriting_whole_buckets_gives_the_same_rows_in_both_levels(spark, scratch):
+    path = f"{scratch}/replica"
+    state = {k: (k, "AB"[k % 2], "old") for k in range(20)}
+    steps = [state, {1: (1, "A", "moved"), 2: None, 30: (30, None, "n")}, {30: None, 1: (1, None, "again")}]
+    for step in steps:
+        keys = spark.createDataFrame([(k,) for k in step], "key int")
+        rows = spark.createDataFrame([r for r in step.values() if r], PAYLOAD)
+        apply_change_set(spark, path, "id", keys, rows, "part", 4, compare=False)
+        state = state | step
+    assert {tuple(r) for r in read_replica(spark, path).collect()} == {r for r in state.values() if r}
