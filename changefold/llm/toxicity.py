@@ -1,7 +1,7 @@
 """Scores texts for toxicity with a sparse linear model.
 
-Features are hashed single words, their stems (the first four and six bytes,
-so that unseen endings still count), pairs of neighbouring words and pairs
+Features are hashed single words, their stems (the first four bytes, so that
+unseen endings still count), pairs of neighbouring words and pairs
 with one word between them (skip-grams), each present or not.  The model is a
 logistic regression trained with FTRL-proximal (McMahan et al., 2013): every
 weight has its own learning rate, and the L1 term keeps the weights of
@@ -26,7 +26,7 @@ from changefold.llm.common import FOLD, id_bucket, in_slices, table, utf8
 
 MAX_EXAMPLES = 20_000
 BITS = 22
-STEMS = (4, 6)
+STEMS = (4,)
 _A, _B, _C = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F), np.uint64(0x165667B19E3779F9)
 
 
@@ -44,7 +44,7 @@ def features(raw: bytes) -> np.ndarray:
 class Ftrl:
     """FTRL-proximal logistic regression over present-or-absent features."""
 
-    def __init__(self, alpha: float = 1.0, beta: float = 1.0, l1: float = 6.0, l2: float = 0.0) -> None:
+    def __init__(self, alpha: float = 1.0, beta: float = 1.0, l1: float = 12.0, l2: float = 0.0) -> None:
         self.alpha, self.beta, self.l1, self.l2 = alpha, beta, l1, l2
         self.z = np.zeros(1 << BITS)
         self.n = np.zeros(1 << BITS)
