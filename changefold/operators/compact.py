@@ -75,10 +75,11 @@ def change_events(
 def event_order(image_type: DataType) -> list[Column]:
     """Newest first: greatest ts_ms, then greatest lsn (nulls lowest).
 
-    Two further keys make the choice repeatable when distinct events share
+    Three further keys make the choice repeatable when distinct events share
     both: a delete beats an update, which beats a create, which beats a
-    snapshot read; then a hash of the image.  Identical repeated rows tie
-    completely, and any of them is the same answer.
+    snapshot read; then the image with more fields set (an event may land
+    again after its table gained a field); then a hash of the image.
+    Identical repeated rows tie completely, and any of them is the same answer.
     """
     op_rank = (
         F.when(F.col("op") == DELETE_OP, 3)
@@ -86,10 +87,12 @@ def event_order(image_type: DataType) -> list[Column]:
         .when(F.col("op") == "c", 1)
         .otherwise(0)
     )
+    fields_set = sum((F.col("image")[f].isNotNull().cast("int") for f in image_type.names), F.lit(0))
     return [
         F.col("ts_ms").desc_nulls_last(),
         F.col("lsn").desc_nulls_last(),
         op_rank.desc(),
+        fields_set.desc(),
         fingerprint("image", image_type).desc(),
     ]
 

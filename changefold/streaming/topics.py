@@ -22,7 +22,8 @@ from changefold.plans.spec import TableSpec
 from changefold.streaming.messages import parse_messages
 from changefold.streaming.replicate import newest_per_key, start_stream
 
-_KEY = "__key"
+# Field of both images that holds topic and key together.
+MESSAGE_KEY = "__key"
 
 
 @dataclass(frozen=True)
@@ -58,11 +59,18 @@ def topic_events(messages: DataFrame, tables: Sequence[TopicTable]) -> DataFrame
         own = [F.when(F.col("topic") == t.topic, F.col(image)[t.spec.primary_key].cast("string")) for t in tables]
         key = F.coalesce(*own)
         whole = F.when(key.isNotNull(), F.struct("topic", key.alias("key")))
-        return F.col(image).withField(_KEY, whole).alias(image)
+        return F.col(image).withField(MESSAGE_KEY, whole).alias(image)
 
     return events.where(counts).select(keyed("before"), keyed("after"), "source", "op", "ts_ms")
 
 
+def topic_changes(batch: DataFrame, table: TopicTable) -> tuple[DataFrame, DataFrame]:
+    """The keys (column ``key``) that newest-per-key rows change in one table, and the rows these keys now hold."""
+    part, key = batch.where(F.col("key.topic") == table.topic), table.spec.primary_key
+    rows = part.where(F.col("op") != DELETE_OP).select(*[F.col("image")[f].alias(f) for f in table.payload.names])
+    return part.select(F.col("image")[key].alias("key")), rows
+
+
 def merge_by_topic(tables: Sequence[TopicTable]) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function that folds newest-per-key rows into each topic's replica."""
 
@@ -73,9 +81,7 @@ def merge_by_topic(tables: Sequence[TopicTable]) -> Callable[[DataFrame, int], N
             for table in tables:
                 if table.topic not in arrived:
                     continue
-                spec, part = table.spec, batch.where(F.col("key.topic") == table.topic)
-                keys = part.select(F.col("image")[spec.primary_key].alias("key"))
-                rows = part.where(F.col("op") != DELETE_OP).select(*[F.col("image")[f].alias(f) for f in table.payload.names])
+                spec, (keys, rows) = table.spec, topic_changes(batch, table)
                 apply_change_set(
                     batch.sparkSession, spec.target_path, spec.primary_key, keys, rows, spec.partition_by, spec.key_buckets, compare=False
                 )
@@ -95,7 +101,7 @@ def replicate_topics(
     change nothing.
     """
     writer = (
-        newest_per_key(topic_events(messages, tables), _KEY)
+        newest_per_key(topic_events(messages, tables), MESSAGE_KEY)
         .writeStream.outputMode("update")
         .foreachBatch(merge_by_topic(tables))
         .option("checkpointLocation", checkpoint)
