@@ -24,7 +24,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from changefold.llm.common import checkpointed
+from changefold.llm.common import settled
 
 START = "<|im_start|>"
 END = "<|im_end|>\n"
@@ -51,14 +51,15 @@ def _reach(messages: DataFrame) -> tuple[list[DataFrame], DataFrame]:
     message leaves the doubling as soon as its root is reached.
     """
     above = messages.select("tree", F.col("id").alias("parent")).withColumn("found", F.lit(True))
-    reached = checkpointed(
+    reached = settled(
         messages.join(above, ["tree", "parent"], "left").select(
             "tree",
             "id",
             F.when(F.col("found"), F.col("parent")).alias("up"),
             F.lit(1).cast("long").alias("depth"),
             F.coalesce("score", F.lit(0.0)).alias("total"),
-        )
+        ),
+        "thread-links",
     )
     n_messages, levels = reached.count(), []
     rooted, climbing = reached.where("up is null"), reached.where("up is not null")
@@ -68,10 +69,11 @@ def _reach(messages: DataFrame) -> tuple[list[DataFrame], DataFrame]:
         further = climbing.unionByName(rooted).select(
             "tree", F.col("id").alias("up"), F.col("up").alias("next"), F.col("depth").alias("d"), F.col("total").alias("t")
         )
-        reached = checkpointed(
+        reached = settled(
             climbing.join(further, ["tree", "up"]).select(
                 "tree", "id", F.col("next").alias("up"), (F.col("depth") + F.col("d")).alias("depth"), (F.col("total") + F.col("t")).alias("total")
-            )
+            ),
+            "thread-links",
         )
         rooted, climbing = rooted.unionByName(reached.where("up is null")), reached.where("up is not null")
     return levels, rooted.drop("up")
@@ -97,7 +99,7 @@ def conversations_of(messages: DataFrame, branches: int | None = 1, trained_role
         .agg(F.min(F.struct(*columns)).alias("m"))
         .select("tree", "id", "m.*")
     )
-    unique = checkpointed(unique)
+    unique = settled(unique, "thread-messages")
     levels, rooted = _reach(unique)
 
     parents = unique.select("tree", F.col("parent").alias("id"))
@@ -106,18 +108,20 @@ def conversations_of(messages: DataFrame, branches: int | None = 1, trained_role
     ranked = leaves.select("tree", F.col("id").alias("leaf"), (F.col("total") / F.col("depth")).alias("score")).withColumn(
         "rank", F.row_number().over(best)
     )
-    chosen = ranked if branches is None else ranked.where(F.col("rank") <= branches)
+    chosen = settled(ranked if branches is None else ranked.where(F.col("rank") <= branches), "thread-leaves")
 
     paths = chosen.withColumns({"id": F.col("leaf"), "above": F.lit(0).cast("long")})
     # From the longest links down, so that a short branch takes part only in the last, short ones.
     for k, level in reversed(list(enumerate(levels))):
         own = F.struct(F.col("id"), F.col("above"))
         higher = F.when(F.col("up").isNotNull(), F.struct(F.col("up").alias("id"), (F.col("above") + (1 << k)).alias("above")))
-        paths = (
+        longer = (
             paths.join(level, ["tree", "id"], "left")
             .select("tree", "leaf", "score", "rank", F.explode(F.array_compact(F.array(own, higher))).alias("m"))
             .select("tree", "leaf", "score", "rank", "m.*")
         )
+        # Stored at every step: one plan of all steps would grow with the longest thread.
+        paths = settled(longer, "thread-paths")
 
     role = F.coalesce("role", F.lit(""))
     head = F.concat(F.lit(START), escaped(role, one_line=True), F.lit("\n"))
