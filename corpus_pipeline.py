@@ -8,8 +8,8 @@ Five stages, each on all that the one before it kept:
 4. documents that repeat benchmark questions or answers go;
 5. the remaining texts are encoded by a byte-level BPE vocabulary.
 
-Documents can be long, so workers get them by the ``BATCH_ROWS`` instead of
-Spark's 10,000 at once, which keeps the memory of all stages small.
+Documents can be long, so workers get at most ``BATCH_ROWS`` of them or
+``BATCH_BYTES`` at once, which keeps the memory of all stages small.
 
 Every stage's result is written as Parquet to the session's shared work
 folder and read back, so a lost executor never repeats an earlier stage.
@@ -31,6 +31,7 @@ from changefold.llm.near_duplicates import without_near_copies
 from changefold.llm.quality import good_documents, trusted_ids
 
 BATCH_ROWS = 500
+BATCH_BYTES = 8 << 20
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,7 +57,9 @@ def drop_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """``doc_id, lang, source, n_tokens, ids, lossless``; the last tells whether decoding gives the text back."""
     bpe = ByteBpe(spark, read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], RANK_FILE)))
-    encoded = bpe.encode(docs.select("doc_id", "lang", "source", text_digest("text").alias("digest"), "text"))
+    rows = docs.select("doc_id", "lang", "source", text_digest("text").alias("digest"), "text")
+    # Stored, so that a task never runs an encoding and a decoding worker side by side.
+    encoded = settled(bpe.encode(rows), "encoded")
     n_tokens = (F.octet_length("ids") / 4).cast("long")
     decoded = bpe.decode(encoded.select("*", n_tokens.alias("n_tokens"), F.col("ids").alias("kept")))
     lossless = F.sha2("decoded", 256) == F.col("digest")
@@ -71,6 +74,7 @@ def in_small_batches(stage: Stage) -> Stage:
 
     def run_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
         spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
+        spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
         return stage(spark, docs, sf_dir)
 
     return run_stage
