@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changefold.jobs.common import first_batch, key_list, second_batch, table
 from changefold.operators.compact import change_events, latest_per_key, newest_event_per_key
 from changefold.operators.merge import delete_where_key_in, merge_delete, merge_upsert
+from changefold.sources.bucketed import merge_bucketed, write_bucketed
+from changefold.sources.workspace import fresh_folder
 
 
 def _persons_batches(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -21,6 +25,15 @@ def persons_upserted(spark: SparkSession, data_dir: str) -> DataFrame:
     return merge_upsert(target, updates, "id")
 
 
+def persons_upserted_into_buckets(spark: SparkSession, data_dir: str, buckets: int = 16) -> DataFrame:
+    """As :func:`persons_upserted`, into a table kept in buckets of its key, whose rows the merge never shuffles."""
+    target, updates = _persons_batches(spark, data_dir)
+    root = fresh_folder(spark, "bucketed_merge")
+    name = f"persons_{uuid.uuid4().hex}"
+    write_bucketed(target, name, "id", buckets, f"{root}/loaded")
+    return merge_bucketed(spark, name, updates.select(F.col("id").alias("key")), updates, f"{name}_merged", f"{root}/merged")
+
+
 def persons_upserted_on_gender(spark: SparkSession, data_dir: str) -> DataFrame:
     """As :func:`persons_upserted`, matching on key and gender: moved or null-gender keys repeat."""
     target, updates = _persons_batches(spark, data_dir)

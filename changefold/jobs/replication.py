@@ -25,7 +25,6 @@ from changefold.plans.replicate import (
     replicate_tables,
 )
 from changefold.plans.spec import TableSpec, specs_from_table, validate_specs
-from changefold.sources.log_schema import joint_schema
 from changefold.sources.replica import read_replica
 from changefold.sources.workspace import fresh_folder
 
@@ -230,12 +229,12 @@ def persons_with_added_field(spark: SparkSession, first_landing: DataFrame, whol
 
 def persons_of_mixed_landings(spark: SparkSession, source_path: str) -> DataFrame:
     """Replicate a persons log whose landings differ in payload fields and types, laid out by gender."""
-    target = f"{fresh_folder(spark, 'mixed_landings')}/persons"
+    root = fresh_folder(spark, "mixed_landings")
     spec = TableSpec(
-        "persons", "id", source_path, target, partition_by="gender", process_delete=True, source_schema=joint_schema(spark, source_path)
+        "persons", "id", source_path, f"{root}/persons", partition_by="gender", process_delete=True, schema_record=f"{root}/log_schema"
     )
     replicate_table(spark, spec)
-    return read_replica(spark, target)
+    return read_replica(spark, spec.target_path)
 
 
 # Expected-result SQL (DuckDB, tables as views) for the jobs above.

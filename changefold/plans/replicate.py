@@ -33,7 +33,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from changefold.functions.events import DELETE_OP, EVENT_OPS, UPSERT_OPS, comparable, landing_hour
 from changefold.operators.compact import change_events, current_state, newest_event_per_key, payload
 from changefold.operators.merge import align_columns, apply_changes, merge_upsert
-from changefold.plans.spec import InvalidSpecs, TableSpec, check_specs, spec_problems, validate_specs
+from changefold.plans.spec import InvalidSpecs, TableSpec, check_specs, log_schema, spec_problems, validate_specs
 from changefold.sources.changelog import read_changelog
 from changefold.sources.replica import (
     BUCKET_COLUMN,
@@ -256,7 +256,7 @@ def _merge(spark: SparkSession, spec: TableSpec, log: DataFrame) -> None:
 
 
 def read_source(spark: SparkSession, spec: TableSpec) -> DataFrame:
-    return read_changelog(spark, spec.source_path, spec.source_format, spec.source_schema)
+    return read_changelog(spark, spec.source_path, spec.source_format, log_schema(spark, spec))
 
 
 def replicate_table(spark: SparkSession, spec: TableSpec, log: DataFrame | None = None) -> Outcome:

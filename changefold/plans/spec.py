@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 
 from changefold.functions.events import DEFAULT_VERSION
 from changefold.sources.changelog import CHANGELOG_FORMATS, read_changelog
+from changefold.sources.log_schema import stored_schema
 from changefold.sources.replica import path_exists
 
 
@@ -35,6 +36,9 @@ class TableSpec:
     column), so merges into a large replica rewrite only touched buckets.  ``source_schema`` declares the
     change log's schema: JSON and XML logs then keep their types and absent
     fields, and Parquet logs are opened without reading every file's footer.
+    ``schema_record`` is for Parquet logs whose schema is not declared and may
+    grow: a folder of this log's own that remembers it (see
+    :func:`changefold.sources.log_schema.stored_schema`).
     """
 
     table_name: str
@@ -51,6 +55,14 @@ class TableSpec:
     run_order: int = 0
     key_buckets: int = 0
     source_schema: StructType | None = None
+    schema_record: str | None = None
+
+
+def log_schema(spark: SparkSession, spec: TableSpec) -> StructType | None:
+    """The declared or remembered schema of a spec's log; None when opening the log must find it."""
+    if spec.source_schema is None and spec.schema_record and spec.source_format == "parquet":
+        return stored_schema(spark, spec.source_path, spec.schema_record)
+    return spec.source_schema
 
 
 def source_location(root: str, source_table: str, source_format: str) -> str:
@@ -154,7 +166,7 @@ def spec_problems(spark: SparkSession, specs: Sequence[TableSpec]) -> DataFrame:
             s.partition_by,
             s.source_format,
             s.target_path,
-            _payload_fields(spark, s.source_path, s.source_format, s.source_schema),
+            _payload_fields(spark, s.source_path, s.source_format, log_schema(spark, s) if path_exists(spark, s.source_path) else None),
         )
         for s in specs
     ]

@@ -4,10 +4,16 @@ A source table may gain a field, or have one widened, while its log grows.
 Spark unites files with added fields by itself but refuses a field with two
 types.  Where it refuses, the files are halved until each part agrees; a log
 whose type changed once takes about log2(files) such steps.
+
+A long log has very many files.  :func:`stored_schema` remembers what it
+found, so that later calls look only at files that have landed since.
 """
 
 from __future__ import annotations
 
+import json
+from functools import reduce
+
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import SparkSession
@@ -25,6 +31,8 @@ from pyspark.sql.types import (
     StructType,
 )
 
+from changefold.sources.replica import path_exists, run_id
+
 # Each type can hold every value of the types before it in its row.
 _WIDER = ((ByteType(), ShortType(), IntegerType(), LongType()), (FloatType(), DoubleType()))
 
@@ -52,8 +60,38 @@ def wider_type(a: DataType, b: DataType, at: str = "") -> DataType:
 
 def joint_schema(spark: SparkSession, path: str) -> StructType:
     """Every field that any Parquet file under ``path`` has, in its widest type."""
-    files = sorted(spark.read.schema("op string").option("recursiveFileLookup", "true").parquet(path).inputFiles())
+    return _schema_of(spark, path, _log_files(spark, path))
+
+
+_NOTES = "noted_at string, schema string, files array<string>"
+
+
+def stored_schema(spark: SparkSession, path: str, record: str) -> StructType:
+    """As :func:`joint_schema`, without another look at files that an earlier call has seen.
+
+    ``record`` is a folder of this log's own, where each call that meets new
+    files notes their names and the schema so far.  Files of a log are taken
+    to stay as they landed; fields of files removed since stay in the schema.
+    """
+    notes = sorted(spark.read.schema(_NOTES).parquet(record).collect()) if path_exists(spark, record) else []
+    seen = {file for note in notes for file in note["files"]}
+    new = [file for file in _log_files(spark, path) if file not in seen]
+    schemas = [StructType.fromJson(json.loads(note["schema"])) for note in notes]
+    if not new:
+        return reduce(wider_type, schemas)
+    schema = reduce(wider_type, [*schemas, _schema_of(spark, path, new)])
+    spark.createDataFrame([(run_id(), schema.json(), new)], _NOTES).coalesce(1).write.mode("append").parquet(record)
+    return schema
 
+
+def _log_files(spark: SparkSession, path: str) -> list[str]:
+    files = spark.read.schema("op string").option("recursiveFileLookup", "true").parquet(path).inputFiles()
+    if not files:
+        raise FileNotFoundError(f"no change-log files under {path}")
+    return sorted(files)
+
+
+def _schema_of(spark: SparkSession, path: str, files: list[str]) -> StructType:
     def of(part: list[str]) -> StructType:
         try:
             return spark.read.option("mergeSchema", "true").option("basePath", path).parquet(*part).schema
@@ -63,6 +101,4 @@ def joint_schema(spark: SparkSession, path: str) -> StructType:
         half = len(part) // 2
         return wider_type(of(part[:half]), of(part[half:]))
 
-    if not files:
-        raise FileNotFoundError(f"no change-log files under {path}")
     return of(files)

@@ -224,17 +224,19 @@ def _original_value(column: str) -> Column:
     return F.regexp_replace(column, r"^_(_*)\z", "$1").alias(column)
 
 
-def _written(rows: DataFrame, stage: str, columns: Sequence[str], key: str | None) -> None:
+def _written(rows: DataFrame, stage: str, columns: Sequence[str], key: str | None, files: int | None = None) -> None:
     """Write ``rows`` to a new folder, laid out by ``columns`` and in key order inside each file.
 
     A laid-out write is preceded by a ``rebalance`` on the layout columns: each
     value's rows meet in few tasks (so files per folder stay few), and
     adaptive execution splits a value that holds most rows over several
     tasks instead of one.  The key order lets a lookup of a few keys skip
-    most row groups.
+    most row groups.  ``files`` asks for about that many files instead, each
+    with a range of layout values and keys of its own.
     """
     if columns:
-        rows = _folder_values(rows, columns).hint("rebalance", *columns)
+        rows = _folder_values(rows, columns)
+        rows = rows.repartitionByRange(files, *columns, key) if files else rows.hint("rebalance", *columns)
     if key:
         rows = rows.sortWithinPartitions(*columns, key)
     writer = rows.write.mode("errorifexists")
@@ -346,6 +348,13 @@ def partition_folders(spark: SparkSession, path: str, columns: Sequence[str]) ->
     return sorted(found)
 
 
+def files_and_bytes(spark: SparkSession, folder: str) -> tuple[int, int]:
+    """How many files a folder holds, and their size."""
+    fs, p = _fs(spark, folder)
+    summary = fs.getContentSummary(p)
+    return summary.getFileCount(), summary.getLength()
+
+
 def _move(spark: SparkSession, src: str, dst: str) -> None:
     fs, parent = _fs(spark, dst.rpartition("/")[0])
     fs.mkdirs(parent)
@@ -380,6 +389,7 @@ def replace_partitions(
     touched: Sequence[str],
     key: str | None = None,
     notes: dict[str, str] | None = None,
+    files: int | None = None,
 ) -> str:
     """Replace only the partition folders in ``touched`` with ``rows``.
 
@@ -390,12 +400,13 @@ def replace_partitions(
     each old folder aside and the staged one in.  :func:`recover` completes
     a journal left by a stopped run, so a restart never loses a partition.
     ``notes`` are small files (path to text) written as part of the swap.
+    ``files`` and a ``key`` ask for about that many files in key order.
     """
     run = run_id()
     stage = _sibling(path, "staging", run)
     staged = []
     if rows is not None:
-        _written(rows, stage, columns, key)
+        _written(rows, stage, columns, key, files)
         staged = partition_folders(spark, stage, columns)
     journal = {
         "staging": stage,
