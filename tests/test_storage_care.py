@@ -10,7 +10,7 @@ import pytest
 
 from changefold.jobs import merges, streams
 from changefold.plans.files import merge_small_files
-from changefold.plans.replicate import replicate_table
+from changefold.plans.replicate import replay_by_landing, replicate_table
 from changefold.plans.spec import TableSpec, spec_problems
 from changefold.sources.bucketed import buckets_of, merge_bucketed, merged_by_bucket, write_bucketed
 from changefold.sources.log_schema import joint_schema, stored_schema
@@ -122,3 +122,20 @@ def test_a_remembered_schema_reads_new_files_only(spark, scratch):
     for crc in glob.glob(f"{log}/landing=1/.*.crc"):
         assert os.path.exists(crc)
     assert schema == joint_schema(spark, log)
+
+
+def test_a_replayed_landing_takes_one_job(spark, scratch):
+    image = "struct<id: long, text: string>"
+    events = [(None, (k, f"hour {h}"), "u", h, 2026, 3, 2, h) for h in range(6) for k in (1, h + 2)]
+    events += [((3, None), None, "d", 9, 2026, 3, 2, 5), (None, (1, "late"), "u", 0, 2026, 3, 2, 6)]
+    log = spark.createDataFrame(events, f"before {image}, after {image}, op string, ts_ms long, year int, month int, day int, hour int")
+    jobs = []
+    for hours in (3, 7):
+        spec = TableSpec("t", "id", "", f"{scratch}/replica-{hours}", process_delete=True, key_buckets=4)
+        group = f"replay-{uuid.uuid4().hex}"
+        spark.sparkContext.setJobGroup(group, "replay")
+        assert replay_by_landing(spark, spec, log.where(f"hour < {hours}"), f"{scratch}/work-{hours}") == hours
+        jobs.append(len(spark.sparkContext.statusTracker().getJobIdsForGroup(group)))
+    spark.sparkContext.setJobGroup("", "")
+    assert jobs[1] - jobs[0] == 4
+    assert found(read_replica(spark, spec.target_path)) == [(1, "late"), *((h + 2, f"hour {h}") for h in (0, 2, 3, 4, 5))]
