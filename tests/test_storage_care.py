@@ -10,11 +10,11 @@ import pytest
 
 from changefold.jobs import merges, streams
 from changefold.plans.files import merge_small_files
-from changefold.plans.replicate import replay_by_landing, replicate_table
+from changefold.plans.replicate import replaced_rows, replay_by_landing, replicate_table
 from changefold.plans.spec import TableSpec, spec_problems
-from changefold.sources.bucketed import buckets_of, merge_bucketed, merged_by_bucket, write_bucketed
+from changefold.sources.bucketed import buckets_of, merge_bucketed, merged_by_bucket, open_in_buckets, save_in_buckets, write_bucketed
 from changefold.sources.log_schema import joint_schema, stored_schema
-from changefold.sources.replica import read_replica, write_replica
+from changefold.sources.replica import read_replica, write_in_buckets, write_replica
 from tests.helpers import assert_matches_sql, duck
 
 ROWS = [(i, "ab"[i % 2], f"row {i}") for i in range(200)] + [(500, None, "no group"), (501, "", "empty group")]
@@ -139,3 +139,15 @@ def test_a_replayed_landing_takes_one_job(spark, scratch):
     spark.sparkContext.setJobGroup("", "")
     assert jobs[1] - jobs[0] == 4
     assert found(read_replica(spark, spec.target_path)) == [(1, "late"), *((h + 2, f"hour {h}") for h in (0, 2, 3, 4, 5))]
+
+
+def test_a_replayed_batch_moves_no_rows(spark, scratch):
+    write_in_buckets(spark.createDataFrame([(i, f"row {i}") for i in range(50)], "id long, text string"), f"{scratch}/replica", "id", 4)
+    target = read_replica(spark, f"{scratch}/replica")
+    events = [(1, "u", (1, "new")), (2, "d", (2, None)), (99, "c", (99, "added"))]
+    schema = "key long, op string, image struct<id: long, text: string>"
+    save_in_buckets(spark.createDataFrame(events, schema), f"{scratch}/batch", "key", 4)
+    batch = open_in_buckets(spark, f"{scratch}/batch", spark.createDataFrame([], schema).schema, "key", 4)
+    merged = replaced_rows(target, batch, "id")
+    assert "Exchange" not in merged._jdf.queryExecution().executedPlan().toString()
+    assert found(merged) == sorted([(i, f"row {i}") for i in range(50) if i not in (1, 2)] + [(1, "new"), (99, "added")], key=repr)
