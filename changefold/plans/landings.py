@@ -4,8 +4,8 @@
 its merges, one small file per landing beside the replica.  A run reads only
 landings that the record does not list.  Because versions are kept, a late
 event never overrides a newer one, however the log is cut into runs.  The
-record's entry is written by the same journalled swap that publishes the
-rows, so a stopped run leaves both or neither.
+record's entry is published together with the rows, so after a stop the next
+run finds both or neither.
 
 :func:`withdraw_landings` takes landings out of a replica again.
 """
@@ -20,18 +20,23 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from changefold.functions.events import DELETE_OP, comparable
-from changefold.operators.compact import change_events, newest_event_per_key, payload
-from changefold.plans.replicate import apply_change_set, bucketed, known_events, near_partitions, row_changes, swap_changes
+from changefold.operators.compact import change_events, event_version, newest_event_per_key, payload
+from changefold.operators.merge import align_columns
+from changefold.plans.replicate import apply_change_set
 from changefold.plans.spec import TableSpec
+from changefold.sources.bucketed import open_in_buckets, save_in_buckets
 from changefold.sources.replica import (
-    BUCKET_COLUMN,
+    file_buckets,
+    folder_of,
+    in_partitions,
     path_exists,
     read_replica,
     recover,
-    replica_buckets,
     replica_exists,
-    write_replica,
+    write_in_buckets,
+    write_text,
 )
+from changefold.sources.workspace import fresh_folder
 
 DAILY = ("year", "month", "day")
 _COUNTS = ("events", "inserted", "updated", "deleted", "replica_rows")
@@ -54,47 +59,57 @@ def merge_new_landings(
     """Merge each landing that the record does not list, in order; returns how many.
 
     ``landing`` names the folder columns that tell landings apart.  The replica
-    at ``path`` holds newest events in ``buckets`` hash buckets of their key;
+    at ``path`` holds newest events in ``buckets`` buckets of their key;
     :func:`changefold.plans.replicate.live_rows` gives its rows.
     """
     recover(spark, path)
     if not replica_exists(spark, path):
-        write_replica(change_events(log, key).limit(0), path, buckets=("key", buckets))
+        write_in_buckets(change_events(log, key).limit(0), path, "key", buckets)
+    elif not file_buckets(spark, path):
+        write_in_buckets(read_replica(spark, path), path, "key", buckets)
+    buckets = file_buckets(spark, path)[1]
     named = log.select(*landing)
     record = merge_record(spark, path, named.schema)
     rows = record.agg(F.sum("inserted") - F.sum("deleted")).first()[0] or 0
     new = named.distinct().join(record, list(landing), "left_anti").orderBy(*landing).collect()
+    if not new:
+        return 0
+    events = change_events(log.where(in_partitions(landing, new)), key, carry=[F.col(c) for c in landing])
+    counts = {tuple(r)[:-1]: r["count"] for r in events.groupBy(*landing).count().collect()}
+    work = fresh_folder(spark, "new_landings")
+    newest = newest_event_per_key(events, landing)
+    save_in_buckets(newest.repartition(buckets, "key"), work, "key", buckets, landing)
     for values in new:
-        here = F.lit(True)
-        for column, value in zip(landing, values):
-            here = here & (F.col(column) == value)
-        rows = _merge_landing(spark, path, log.where(here), key, values.asDict(), rows)
+        entry = values.asDict() | {"events": counts.get(tuple(values), 0)}
+        folder = f"{work}/{folder_of(landing, [str(v) for v in values])}"
+        note = f"{_record_folder(path)}/{'-'.join(f'{v:02}' for v in values)}.json"
+        if entry["events"]:
+            batch = open_in_buckets(spark, folder, newest.drop(*landing).schema, "key", buckets)
+            rows = _merge_landing(spark, path, batch, buckets, note, entry, rows)
+        else:
+            write_text(spark, note, json.dumps(entry | dict(zip(_COUNTS, (0, 0, 0, 0, rows)))))
     return len(new)
 
 
-def _merge_landing(spark: SparkSession, path: str, batch: DataFrame, key: str, landing: dict, rows: int) -> int:
-    """Merge one landing and record it; ``rows`` are those before, the result is those after."""
-    events = change_events(batch, key)
-    newest = newest_event_per_key(events).persist()
-    held = read_replica(spark, path, keep_layout=True)
-    buckets = replica_buckets(spark, path)[1]
-    near = held.where(near_partitions(held, newest, "key", [BUCKET_COLUMN], buckets))
-    after = newest_event_per_key(known_events(near, newest).unionByName(newest))
-    changes = row_changes(near, newest.select("key"), bucketed(after, "key", buckets), "key").persist()
-    try:
-        lived, lives = (F.coalesce(F.col(f"{side}.op") != DELETE_OP, F.lit(False)) for side in ("old", "new"))
-        image = held.schema["image"].dataType
-        same = comparable("old.image", image).eqNullSafe(comparable("new.image", image))
-        inserted, updated, deleted = changes.agg(
-            F.count(F.when(~lived & lives, 1)), F.count(F.when(lived & lives & ~same, 1)), F.count(F.when(lived & ~lives, 1))
-        ).first()
-        rows += inserted - deleted
-        entry = landing | dict(zip(_COUNTS, (events.count(), inserted, updated, deleted, rows)))
-        note = f"{_record_folder(path)}/{'-'.join(f'{v:02}' for v in landing.values())}.json"
-        swap_changes(held, changes, path, "key", [BUCKET_COLUMN], {note: json.dumps(entry)})
-    finally:
-        changes.unpersist()
-        newest.unpersist()
+def _merge_landing(spark: SparkSession, path: str, batch: DataFrame, buckets: int, note: str, entry: dict, rows: int) -> int:
+    """Merge one landing's newest events and record it; ``rows`` are those before, the result is those after."""
+    held = read_replica(spark, path)
+    image = held.schema["image"].dataType
+    old, new = (
+        side.select(F.col("key").alias(f"{name}_key"), F.struct(*held.columns).alias(name))
+        for side, name in ((held, "old"), (align_columns(batch, held.schema), "new"))
+    )
+    newer = F.struct(*event_version(image, "new.")) > F.struct(*event_version(image, "old."))
+    taken = F.when(F.col("old").isNull() | (F.col("new").isNotNull() & newer), F.col("new")).otherwise(F.col("old"))
+    merged = old.join(new, F.col("old_key") == F.col("new_key"), "full_outer").select("old", taken.alias("new"))
+    lived, lives = (F.coalesce(F.col(f"{side}.op") != DELETE_OP, F.lit(False)) for side in ("old", "new"))
+    same = comparable("old.image", image).eqNullSafe(comparable("new.image", image))
+    inserted, updated, deleted = merged.agg(
+        F.count(F.when(~lived & lives, 1)), F.count(F.when(lived & lives & ~same, 1)), F.count(F.when(lived & ~lives, 1))
+    ).first()
+    rows += inserted - deleted
+    entry |= dict(zip(_COUNTS, (entry["events"], inserted, updated, deleted, rows)))
+    write_in_buckets(merged.select("new.*"), path, "key", buckets, {note: json.dumps(entry)})
     return rows
 
 

@@ -10,11 +10,13 @@ import pytest
 
 from changefold.jobs import merges, streams
 from changefold.plans.files import merge_small_files
+from changefold.plans.landings import merge_new_landings, merge_record
 from changefold.plans.replicate import replaced_rows, replay_by_landing, replicate_table
 from changefold.plans.spec import TableSpec, spec_problems
 from changefold.sources.bucketed import buckets_of, merge_bucketed, merged_by_bucket, open_in_buckets, save_in_buckets, write_bucketed
 from changefold.sources.log_schema import joint_schema, stored_schema
-from changefold.sources.replica import read_replica, write_in_buckets, write_replica
+from changefold.sources import replica
+from changefold.sources.replica import file_buckets, read_replica, write_in_buckets, write_replica
 from tests.helpers import assert_matches_sql, duck
 
 ROWS = [(i, "ab"[i % 2], f"row {i}") for i in range(200)] + [(500, None, "no group"), (501, "", "empty group")]
@@ -151,3 +153,28 @@ def test_a_replayed_batch_moves_no_rows(spark, scratch):
     merged = replaced_rows(target, batch, "id")
     assert "Exchange" not in merged._jdf.queryExecution().executedPlan().toString()
     assert found(merged) == sorted([(i, f"row {i}") for i in range(50) if i not in (1, 2)] + [(1, "new"), (99, "added")], key=repr)
+
+
+def test_recorded_merges_keep_rows_in_place_and_survive_a_stop(spark, scratch, monkeypatch):
+    path, image = f"{scratch}/posts", "struct<id: long, text: string>"
+    events = [
+        (None, (1, "a"), "c", 1, 2026, 3, 2), (None, (2, "b"), "c", 1, 2026, 3, 2), (None, (2, "b"), "c", 1, 2026, 3, 2),
+        (None, (1, "late"), "u", 0, 2026, 3, 3), ((2, None), None, "d", 5, 2026, 3, 3), (None, (3, "c"), "c", 3, 2026, 3, 3),
+        (None, None, None, 9, 2026, 3, 4),
+    ]
+    log = spark.createDataFrame(events, f"before {image}, after {image}, op string, ts_ms long, year int, month int, day int")
+    publish = replica._write_notes
+
+    def stop(spark, at):
+        if "notes" in open(f"{at}/{replica.SCHEMA_FILE}").read() and len(glob.glob(f"{scratch}/.posts.previous-*")) == 1:
+            raise KeyboardInterrupt
+        return publish(spark, at)
+
+    with monkeypatch.context() as patched, pytest.raises(KeyboardInterrupt):
+        patched.setattr(replica, "_write_notes", stop)
+        merge_new_landings(spark, path, log, buckets=4)
+    assert merge_new_landings(spark, path, log, buckets=4) == 2
+    assert merge_new_landings(spark, path, log, buckets=4) == 0
+    record = found(merge_record(spark, path, log.select("year", "month", "day").schema))
+    assert record == [(2026, 3, 2, 3, 2, 0, 0, 2), (2026, 3, 3, 3, 1, 0, 1, 2), (2026, 3, 4, 0, 0, 0, 0, 2)]
+    assert file_buckets(spark, path) == ("key", 4)
