@@ -11,7 +11,7 @@ import pytest
 from changefold.jobs import merges, streams
 from changefold.plans.files import merge_small_files
 from changefold.plans.landings import merge_new_landings, merge_record
-from changefold.plans.replicate import replaced_rows, replay_by_landing, replicate_table
+from changefold.plans.replicate import apply_change_set, replaced_rows, replay_by_landing, replicate_table
 from changefold.plans.spec import TableSpec, spec_problems
 from changefold.sources.bucketed import buckets_of, merge_bucketed, merged_by_bucket, open_in_buckets, save_in_buckets, write_bucketed
 from changefold.sources.log_schema import joint_schema, stored_schema
@@ -155,6 +155,16 @@ def test_a_replayed_batch_moves_no_rows(spark, scratch):
     assert found(merged) == sorted([(i, f"row {i}") for i in range(50) if i not in (1, 2)] + [(1, "new"), (99, "added")], key=repr)
 
 
+def test_a_merge_of_all_buckets_replaces_the_replica_as_a_whole(spark, scratch):
+    path = f"{scratch}/replica"
+    for text in ("old", "new"):
+        rows = spark.createDataFrame([(i, "ab"[i % 2], text) for i in range(60)], "id long, part string, text string")
+        mode = apply_change_set(spark, path, "id", rows.selectExpr("id as key"), rows, "part", 4, compare=False)
+    assert mode == "rewrite" and not glob.glob(f"{path}/_partition_swap*")
+    assert len(glob.glob(f"{path}/part=*/key_bucket=*")) == 8
+    assert found(read_replica(spark, path)) == found(rows)
+
+
 def test_recorded_merges_keep_rows_in_place_and_survive_a_stop(spark, scratch, monkeypatch):
     path, image = f"{scratch}/posts", "struct<id: long, text: string>"
     events = [
